@@ -84,7 +84,7 @@ def xml_text(raw: Column) -> Column:
     latin = F.decode(raw, "ISO-8859-1")
     utf8 = F.try_validate_utf8(raw.cast("string"))
     text = F.when(latin.rlike(_LATIN_DECL), latin).otherwise(utf8)
-    return F.regexp_replace(text, "^﻿", "")
+    return F.regexp_replace(text, "^\ufeff", "")
 
 
 def strip_prefixes(text: Column) -> Column:

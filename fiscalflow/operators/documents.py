@@ -85,11 +85,23 @@ def triage_payloads(payloads: DataFrame) -> DataFrame:
     The work is laid out as successive projections so each derived value,
     above all the XML parse, is computed once per row.
     """
-    ident = [F.col(c) for c in payloads.columns]
     keep = [F.col(c) for c in payloads.columns]
-    s1 = payloads.select(*ident, xml.base64_bytes(F.col("payload_b64")).alias("_raw"))
+    s1 = payloads.select(*keep, xml.base64_bytes(F.col("payload_b64")).alias("_raw"))
     s2 = s1.select(*keep, F.col("_raw").isNull().alias("_bad_b64"), F.length("_raw").alias("_len"),
                    xml.strip_prefixes(xml.xml_text(F.col("_raw"))).alias("_text"))
+    return _triage_text(s2, payloads.columns)
+
+
+def triage_xml_text(df: DataFrame, text_col: str) -> DataFrame:
+    """Triage of rows that already hold XML text (single-document responses)."""
+    keep = [F.col(c) for c in df.columns]
+    s2 = df.select(*keep, F.lit(False).alias("_bad_b64"), F.length(text_col).alias("_len"),
+                   xml.strip_prefixes(F.regexp_replace(F.col(text_col), "^\ufeff", "")).alias("_text"))
+    return _triage_text(s2, df.columns)
+
+
+def _triage_text(s2: DataFrame, columns: list[str]) -> DataFrame:
+    keep = [F.col(c) for c in columns]
     s3 = s2.select(*keep, "_bad_b64", "_len", F.col("_text").isNull().alias("_bad_text"),
                    xml.root_name(F.col("_text")).alias("root"), xml.parse_fiscal_xml(F.col("_text")).alias("_x"))
     root = F.col("root")

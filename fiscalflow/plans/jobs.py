@@ -132,3 +132,462 @@ def load_companies(spark: SparkSession, root: str) -> DataFrame:
 def count_scope_status(df: DataFrame) -> DataFrame:
     """Scopes per status, a small summary used by reports."""
     return df.groupBy("status").agg(F.count(F.lit(1)).alias("scopes"))
+
+
+# ---- cancellations -------------------------------------------------------
+
+def _docs_and_cancellations(spark: SparkSession, root: str):
+    t = triaged(spark, root, reuse=True)
+    from fiscalflow.operators import cancellations as canc
+
+    docs = documents.ingest_documents(t)
+    return t, docs, canc.attach_cancellations(canc.cancellation_events(t), docs)
+
+
+def attach_cancellations(spark: SparkSession, root: str) -> DataFrame:
+    """Each cancellation with its original's location, orphans kept."""
+    from fiscalflow.operators.cancellations import ATTACH_COLUMNS
+
+    return _docs_and_cancellations(spark, root)[2].select(*ATTACH_COLUMNS)
+
+
+def hint_event_direction(spark: SparkSession, root: str) -> DataFrame:
+    """Advisory event direction from the target key model."""
+    from fiscalflow.operators import cancellations as canc
+
+    return canc.hint_event_direction(canc.accepted_events(triaged(spark, root)))
+
+
+def select_cancellations(spark: SparkSession, root: str) -> DataFrame:
+    """Cancellations gathered by the ten collection rules."""
+    from fiscalflow.operators import cancellations as canc
+
+    t = triaged(spark, root, reuse=True)
+    return canc.select_cancellations(canc.cancellation_events(t), documents.ingest_documents(t))
+
+
+def company_folders(spark: SparkSession, root: str) -> DataFrame:
+    """Archive folder of each valid company (first registry row)."""
+    return reg.companies(Tables(spark, root).registry).select("company_id", "folder")
+
+
+def archive_primary_keys(spark: SparkSession, root: str) -> DataFrame:
+    """Primary archive keys per company (joined by folder), month and type."""
+    from fiscalflow.sources.archive import scan_archive
+
+    keys = scan_archive(Tables(spark, root).archive_files).filter(F.col("area") == "primary")
+    return keys.join(company_folders(spark, root), "folder").select("company_id", "month", "doc_type", "doc_key")
+
+
+def rematch_orphans(spark: SparkSession, root: str) -> DataFrame:
+    """Orphan cancellations retried against the current archive."""
+    from fiscalflow.operators import cancellations as canc
+
+    attached = _docs_and_cancellations(spark, root)[2]
+    return canc.rematch_orphans(attached, archive_primary_keys(spark, root))
+
+
+def count_cancellations(spark: SparkSession, root: str) -> DataFrame:
+    """Archived cancellation files per folder, month and event type."""
+    from fiscalflow.operators import cancellations as canc
+    from fiscalflow.sources.archive import cancellation_files
+
+    attached = _docs_and_cancellations(spark, root)[2]
+    files = cancellation_files(Tables(spark, root).archive_files)
+    return canc.count_cancellations(files, attached, company_folders(spark, root))
+
+
+# ---- archive, ledger and delivery -----------------------------------------
+
+def scan_archive(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct archived keys per folder, month, type, area and direction."""
+    from fiscalflow.sources.archive import scan_archive as scan
+
+    return scan(Tables(spark, root).archive_files)
+
+
+def count_archive(spark: SparkSession, root: str) -> DataFrame:
+    """Archived documents per folder and month by type and direction."""
+    from fiscalflow.operators.audit import count_archive as count
+
+    return count(scan_archive(spark, root))
+
+
+def merge_ledgers(spark: SparkSession, root: str) -> DataFrame:
+    """Delivered keys from every readable state snapshot."""
+    from fiscalflow.sources.state import merge_ledgers as merge
+
+    return merge(Tables(spark, root).state_files)
+
+
+def import_state(spark: SparkSession, root: str) -> DataFrame:
+    """All state layouts flattened to typed rows."""
+    from fiscalflow.sources.state import import_state as imp
+
+    return imp(Tables(spark, root).state_files)
+
+
+def deliver_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Documents handed downstream now: accepted and not yet in the ledger."""
+    from fiscalflow.operators.delivery import deliver_documents as deliver
+
+    return deliver(ingest_documents(spark, root), merge_ledgers(spark, root))
+
+
+def export_targets(spark: SparkSession, root: str) -> DataFrame:
+    """Planned writes of delivered documents and cancellations, one per path."""
+    from fiscalflow.operators import delivery
+
+    t, docs, attached = _docs_and_cancellations(spark, root)
+    full = documents.accepted_documents(t)
+    deliveries = delivery.deliver_documents(docs, merge_ledgers(spark, root))
+    out = delivery.export_targets(deliveries, full, attached, company_folders(spark, root))
+    return out.select("path", "doc_key", "sources")
+
+
+def ingest_stats(spark: SparkSession, root: str) -> DataFrame:
+    """Per payload batch: saved, errors, skipped events, carry-backs and deliveries."""
+    from fiscalflow.operators import delivery
+
+    t, docs, attached = _docs_and_cancellations(spark, root)
+    ledger = merge_ledgers(spark, root)
+    deliveries = delivery.deliver_documents(docs, ledger)
+    winners = docs.join(deliveries, delivery.LEDGER_KEY, "left_semi").select(*delivery.LEDGER_KEY, "batch_id", "seq")
+    return delivery.ingest_stats(t, ledger, winners, attached)
+
+
+def route_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Every archive path of each accepted document."""
+    from fiscalflow.operators.routing import route_documents as route
+
+    return route(accepted(spark, root), company_folders(spark, root))
+
+
+def select_documents(spark: SparkSession, root: str) -> DataFrame:
+    """First page of every company, month, type and role request."""
+    from fiscalflow.operators.routing import select_documents as select
+
+    return select(ingest_documents(spark, root))
+
+
+def count_delivered(spark: SparkSession, root: str) -> DataFrame:
+    """Ledger size per registry scope, zero where none."""
+    from fiscalflow.operators.audit import count_delivered as count
+
+    return count(registry_scopes(spark, root), merge_ledgers(spark, root))
+
+
+def _audit(spark: SparkSession, root: str):
+    from fiscalflow.operators.audit import audit_deliveries as audit
+    from fiscalflow.sources.archive import strict_document_files
+    from fiscalflow.sources.logs import individual_download_flags
+
+    t = Tables(spark, root)
+    return audit(
+        reg.audit_companies(t.registry),
+        strict_document_files(t.archive_files),
+        merge_ledgers(spark, root),
+        individual_download_flags(t.run_log),
+    )
+
+
+def audit_deliveries(spark: SparkSession, root: str) -> DataFrame:
+    """Per registry company: archived, ledger and undelivered counts per type."""
+    return _audit(spark, root)[0]
+
+
+def audit_delivery_gaps(spark: SparkSession, root: str) -> DataFrame:
+    """Every archived-but-undelivered key with its file."""
+    return _audit(spark, root)[1]
+
+
+def stage_undelivered(spark: SparkSession, root: str) -> DataFrame:
+    """Staging outcome counts per company."""
+    from fiscalflow.operators.audit import stage_undelivered as stage
+
+    return stage(audit_delivery_gaps(spark, root), Tables(spark, root).archive_files)
+
+
+def resync_ledger(spark: SparkSession, root: str) -> DataFrame:
+    """Repair summary: ledgers made equal to archive key sets."""
+    from fiscalflow.operators.audit import resync_ledger as resync
+
+    return resync(merge_ledgers(spark, root), archive_primary_keys(spark, root))[0]
+
+
+# Retention cut-off date of the ledger reset job and its retention window.
+RESET_AS_OF = date(2026, 1, 5)
+RETENTION_DAYS = 90
+
+
+def reset_state(spark: SparkSession, root: str, clear: list | None = None) -> DataFrame:
+    """Ledger entries dropped by a reset of chosen company-months and old months."""
+    from fiscalflow.operators.audit import reset_state as reset
+
+    return reset(merge_ledgers(spark, root), clear or [], RESET_AS_OF, RETENTION_DAYS)[0]
+
+
+def backfill_days(spark: SparkSession, root: str) -> DataFrame:
+    """Missing keys per role on the last three days of every month."""
+    from fiscalflow.operators.audit import backfill_days as backfill
+    from fiscalflow.operators.audit import last_days
+    from fiscalflow.sources.archive import file_stems
+
+    t = Tables(spark, root)
+    cleaned = manifests.clean_rows(manifests.latest_manifests(t.manifest_rows, keep_all_columns=True))
+    days = spark.range(1).select(F.explode(last_days(FIRST_MONTH, LAST_MONTH)).alias("day"))
+    return backfill(cleaned, file_stems(t.archive_files), company_folders(spark, root), days)
+
+
+def ledger_integrity(spark: SparkSession, root: str) -> DataFrame:
+    """Ledger companies without any write journal."""
+    from fiscalflow.operators.audit import ledger_integrity as integrity
+    from fiscalflow.sources.logs import journal_company
+
+    j = Tables(spark, root).journals.select(journal_company(F.col("journal_id")).alias("company_id"))
+    return integrity(merge_ledgers(spark, root), j.filter(F.col("company_id") != "").distinct())
+
+
+def audit_extras(spark: SparkSession, root: str) -> DataFrame:
+    """Each extra archive key explained from the company's payloads."""
+    from fiscalflow.operators.audit import audit_extras as explain
+
+    extras = discrepancy_keys(spark, root).filter(F.col("class") == "extra")
+    rows = triaged(spark, root).filter(F.col("doc_key").isNotNull()).select(
+        "company_id", "doc_key", "batch_id", "seq", "dh_emi", "d_emi"
+    )
+    return explain(extras, rows)
+
+
+# ---- logs and journals ----------------------------------------------------
+
+def individual_download_flags(spark: SparkSession, root: str) -> DataFrame:
+    """Companies with single-key recovery runs in the logs."""
+    from fiscalflow.sources.logs import individual_download_flags as flags
+
+    return flags(Tables(spark, root).run_log)
+
+
+def scan_journals(spark: SparkSession, root: str) -> DataFrame:
+    """Write-batch journals per status."""
+    from fiscalflow.sources.logs import scan_journals as scan
+
+    return scan(Tables(spark, root).journals)
+
+
+# ---- responses --------------------------------------------------------------
+
+def unpack_batches(spark: SparkSession, root: str) -> DataFrame:
+    """Base64 elements of landed batch and event responses."""
+    from fiscalflow.sources.responses import unpack_batches as unpack
+
+    return unpack(Tables(spark, root).responses)[0]
+
+
+def batch_response_outcomes(spark: SparkSession, root: str) -> DataFrame:
+    """Outcome of every batch and event response: ok, empty or error."""
+    from fiscalflow.sources.responses import unpack_batches as unpack
+
+    return unpack(Tables(spark, root).responses)[1]
+
+
+def unpack_singles(spark: SparkSession, root: str) -> DataFrame:
+    """XML text of each single-document response."""
+    from fiscalflow.sources.responses import unpack_singles as unpack
+
+    return unpack(Tables(spark, root).responses).select("response_id", "company_id", "xml", "outcome")
+
+
+def classify_manifest_responses(spark: SparkSession, root: str) -> DataFrame:
+    """Manifest responses labelled data, empty or error."""
+    from fiscalflow.sources.responses import classify_manifest_responses as classify
+
+    return classify(Tables(spark, root).responses)
+
+
+def recover_missing(spark: SparkSession, root: str) -> DataFrame:
+    """Valid-missing keys looked up in single-document responses."""
+    from fiscalflow.operators.recovery import recover_missing as recover
+    from fiscalflow.sources.responses import unpack_singles as unpack
+
+    targets = discrepancy_keys(spark, root).filter(F.col("class") == "missing")
+    return recover(targets, unpack(Tables(spark, root).responses))
+
+
+# ---- coverage ---------------------------------------------------------------
+
+def coverage_scopes(spark: SparkSession, root: str, docs: DataFrame) -> DataFrame:
+    """Registry scopes plus every company present in the documents."""
+    comps = reg.companies(Tables(spark, root).registry).select("company_id").unionByName(
+        docs.select("company_id")
+    ).distinct()
+    return reg.scopes(comps, FIRST_MONTH, LAST_MONTH)
+
+
+def daily_index(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct keys per company, issue day, type and role."""
+    from fiscalflow.operators.coverage import daily_index as index
+
+    return index(ingest_documents(spark, root))
+
+
+def _coverage(spark: SparkSession, root: str):
+    from fiscalflow.operators import coverage as cov
+
+    docs = materialize(ingest_documents(spark, root))
+    c = cov.coverage(coverage_scopes(spark, root, docs), docs)
+    return c, cov.find_gaps(c, docs)
+
+
+def coverage(spark: SparkSession, root: str) -> DataFrame:
+    """Covered and uncovered days per scope."""
+    return _coverage(spark, root)[0]
+
+
+def find_gaps(spark: SparkSession, root: str) -> DataFrame:
+    """Runs of days without documents per scope."""
+    return _coverage(spark, root)[1]
+
+
+def recovery_plan(spark: SparkSession, root: str) -> DataFrame:
+    """One recovery task per gap with priority and advice."""
+    from fiscalflow.operators.coverage import recovery_plan as plan
+
+    c, g = _coverage(spark, root)
+    return plan(g, c)
+
+
+def rank_gaps(spark: SparkSession, root: str) -> DataFrame:
+    """Scopes with significant gaps or low coverage, ranked."""
+    from fiscalflow.operators.coverage import rank_gaps as rank
+
+    c, g = _coverage(spark, root)
+    return rank(g, c)
+
+
+# ---- progress and health ------------------------------------------------------
+
+def advance_cursors(spark: SparkSession, root: str) -> DataFrame:
+    """Documents consumed per scope and role."""
+    from fiscalflow.operators.progress import advance_cursors as adv
+
+    return adv(Tables(spark, root).state_log)
+
+
+def fetch_backlog(spark: SparkSession, root: str) -> DataFrame:
+    """Pages still to fetch per scope and role."""
+    from fiscalflow.operators.progress import fetch_backlog as backlog
+
+    return backlog(count_by_role(spark, root), advance_cursors(spark, root))
+
+
+def track_pendencies(spark: SparkSession, root: str) -> DataFrame:
+    """Current manifest retry record per scope."""
+    from fiscalflow.operators.progress import track_pendencies as track
+
+    return track(Tables(spark, root).state_log)
+
+
+def retry_worklist(spark: SparkSession, root: str) -> DataFrame:
+    """Ordered manifest retries for registered companies."""
+    from fiscalflow.operators.progress import retry_worklist as worklist
+
+    return worklist(track_pendencies(spark, root), reg.companies(Tables(spark, root).registry))
+
+
+def latest_fetch_status(spark: SparkSession, root: str) -> DataFrame:
+    """Last manifest fetch action per scope."""
+    from fiscalflow.operators.progress import latest_fetch_status as latest
+
+    return latest(Tables(spark, root).state_log)
+
+
+def run_health(spark: SparkSession, root: str) -> DataFrame:
+    """Failure percentage and severity per run."""
+    from fiscalflow.operators.health import run_health as health
+
+    return health(Tables(spark, root).run_outcomes)
+
+
+def failure_streaks(spark: SparkSession, root: str) -> DataFrame:
+    """Consecutive failures per company after each visit."""
+    from fiscalflow.operators.health import failure_streaks as streaks
+
+    return streaks(Tables(spark, root).run_outcomes)
+
+
+# Reference date of the staleness report.
+STALE_AS_OF = date(2026, 1, 5)
+
+
+def stale_companies(spark: SparkSession, root: str) -> DataFrame:
+    """Registered companies not processed in the last two days."""
+    from fiscalflow.operators.health import stale_companies as stale
+
+    t = Tables(spark, root)
+    return stale(reg.companies(t.registry), t.run_outcomes, STALE_AS_OF)
+
+
+# ---- name matching ------------------------------------------------------------
+
+def _names(spark: SparkSession, root: str):
+    from fiscalflow.functions.names import match_name
+
+    t = Tables(spark, root)
+    comps = reg.load_companies(t.registry).join(t.registry.select("row_no", "nome_tratado"), "row_no").select(
+        "row_no", "company_id", match_name(F.col("nome_tratado")).alias("name")
+    ).filter(F.length("name") > 0)
+    targets = t.watch_list.select("target_id", match_name(F.col("name")).alias("target_name")).filter(
+        F.length("target_name") > 0
+    )
+    return comps, targets
+
+
+def watch_list_run(spark: SparkSession, root: str) -> DataFrame:
+    """Registry companies matching a watch-list name."""
+    from fiscalflow.operators.matching import watch_list_run as run
+
+    return run(*_names(spark, root))
+
+
+def match_report(spark: SparkSession, root: str) -> DataFrame:
+    """Top matching pairs and unmatched watch-list names."""
+    from fiscalflow.operators.matching import match_report as report
+
+    return report(*_names(spark, root))
+
+
+# ---- summaries ------------------------------------------------------------------
+
+def monthly_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Per company and month: one summary block of every result."""
+    from fiscalflow.operators import delivery
+    from fiscalflow.operators.audit import count_archive as count
+    from fiscalflow.operators.summary import monthly_summary as summary
+
+    t, docs, attached = _docs_and_cancellations(spark, root)
+    rows = Tables(spark, root).manifest_rows
+    classified = reconcile.classify_keys(manifests.manifest_keys(rows), docs)
+    scopes = registry_scopes(spark, root)
+    rec = reconcile.reconcile_scopes(scopes, classified, manifests.manifest_scopes(rows))
+    samples = reconcile.sample_discrepancies(
+        reconcile.discrepancy_keys(scopes, classified, manifests.manifest_scopes(rows))
+    )
+    delivered = delivery.deliver_documents(docs, merge_ledgers(spark, root))
+    return summary(rec, count(scan_archive(spark, root)), attached.filter(F.col("location") != "orphan"),
+                   delivered, company_folders(spark, root), samples)
+
+
+def company_month_overview(spark: SparkSession, root: str) -> DataFrame:
+    """One wide row per company and month across all results."""
+    from fiscalflow.operators import coverage as cov
+    from fiscalflow.operators import delivery
+    from fiscalflow.operators.summary import company_month_overview as overview
+
+    t, docs, attached = _docs_and_cancellations(spark, root)
+    rows = Tables(spark, root).manifest_rows
+    classified = reconcile.classify_keys(manifests.manifest_keys(rows), docs)
+    rec = reconcile.reconcile_scopes(registry_scopes(spark, root), classified, manifests.manifest_scopes(rows))
+    c = cov.coverage(coverage_scopes(spark, root, docs), docs)
+    delivered = delivery.deliver_documents(docs, merge_ledgers(spark, root))
+    return overview(rec, c, delivered, attached, Tables(spark, root).run_outcomes)
