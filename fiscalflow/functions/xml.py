@@ -18,7 +18,9 @@ from pyspark.sql import types as T
 DOCUMENT_ROOTS = {"nfeProc": "NFe", "cteProc": "CTe"}
 EVENT_ROOTS = {"procEventoNFe": "NFe", "procEventoCTe": "CTe"}
 
-_B64_JUNK = r"[^A-Za-z0-9+/=]"
+# The base64 alphabet with its padding character.
+BASE64_ALPHABET = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/="
+_B64_JUNK = r"[^A-Za-z0-9+/=]+"
 _LATIN_DECL = r"(?i)^\W{0,4}<\?xml[^>]*encoding\s*=\s*[\"'](ISO-8859-1|ISO8859-1|LATIN-?1)[\"']"
 _PREFIX = r"<(/?)[A-Za-z_][\w.\-]*:"
 _ROOT = r"(?s)^\s*(?:<\?.*?\?>\s*)?(?:<!--.*?-->\s*)*<([A-Za-z_][\w.\-]*)"
@@ -70,10 +72,24 @@ FISCAL_XML_SCHEMA = T.StructType(
 _XML_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt_record"}
 
 
+def base64_clean(text: Column) -> Column:
+    """Base64 text without characters outside the alphabet.
+
+    ``translate`` first counts foreign characters cheaply; the regular
+    expression only runs on the rare values that contain some.
+    """
+    foreign = F.length(F.translate(text, BASE64_ALPHABET, ""))
+    return F.when(foreign > 0, F.regexp_replace(text, _B64_JUNK, "")).otherwise(text)
+
+
+def base64_decode(clean: Column) -> Column:
+    """Bytes of clean base64 text; null unless it is whole 4-character groups."""
+    return F.when(F.length(clean) % 4 == 0, F.try_to_binary(clean, F.lit("base64")))
+
+
 def base64_bytes(text: Column) -> Column:
     """Bytes of base64 text after dropping non-alphabet characters; null if undecodable."""
-    clean = F.regexp_replace(text, _B64_JUNK, "")
-    return F.when(F.length(clean) % 4 == 0, F.try_to_binary(clean, F.lit("base64")))
+    return base64_decode(base64_clean(text))
 
 
 def xml_text(raw: Column) -> Column:

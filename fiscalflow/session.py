@@ -82,3 +82,16 @@ def spread(df: DataFrame) -> DataFrame:
     if df.rdd.getNumPartitions() < cores:
         return df.repartition(cores)
     return df
+
+
+def ship_by_value(module_name: str) -> None:
+    """Serialise a module's functions by value when they run in Python workers.
+
+    Workers then need no installed copy of this package, only pandas and
+    pyarrow, which PySpark's Arrow UDFs require anyway.
+    """
+    import sys
+
+    from pyspark import cloudpickle
+
+    cloudpickle.register_pickle_by_value(sys.modules[module_name])
