@@ -591,3 +591,39 @@ def company_month_overview(spark: SparkSession, root: str) -> DataFrame:
     c = cov.coverage(coverage_scopes(spark, root, docs), docs)
     delivered = delivery.deliver_documents(docs, merge_ledgers(spark, root))
     return overview(rec, c, delivered, attached, Tables(spark, root).run_outcomes)
+
+
+# ---- streams ----------------------------------------------------------------------
+# Each run consumes the landed files under ``root`` with a fresh checkpoint
+# folder below the session's shared checkpoint folder.
+
+def stream_ingest(spark: SparkSession, root: str) -> DataFrame:
+    """Payloads and manifests consumed as streams, then every scope reconciled."""
+    from fiscalflow.session import scratch_path
+    from fiscalflow.streaming import jobs as streams
+
+    return streams.stream_ingest(spark, root, scratch_path(spark, "stream-ingest"), registry_scopes(spark, root))
+
+
+def stream_deliveries(spark: SparkSession, root: str) -> DataFrame:
+    """Once-only deliveries over a payload stream."""
+    from fiscalflow.session import scratch_path
+    from fiscalflow.streaming import jobs as streams
+
+    return streams.stream_deliveries(spark, root, scratch_path(spark, "stream-deliveries"), merge_ledgers(spark, root))
+
+
+def stream_daily_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Daily document counts maintained over a payload stream."""
+    from fiscalflow.session import scratch_path
+    from fiscalflow.streaming import jobs as streams
+
+    return streams.stream_daily_counts(spark, root, scratch_path(spark, "stream-daily"))
+
+
+def stream_pendencies(spark: SparkSession, root: str) -> DataFrame:
+    """Manifest retry records carried in streaming state."""
+    from fiscalflow.session import scratch_path
+    from fiscalflow.streaming import jobs as streams
+
+    return streams.stream_pendencies(spark, root, scratch_path(spark, "stream-pendencies"))
