@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fiscalflow.operators import documents, manifests, reconcile
-from fiscalflow.session import materialize, spread
+from fiscalflow.session import materialize, path_exists, spread
 from fiscalflow.sources import registry as reg
 from fiscalflow.sources.tables import Tables
 
