@@ -3,9 +3,10 @@
 ``triage_payloads`` is a map-only pass: every payload row is decoded,
 parsed with ``from_xml`` and given exactly one outcome. The tables built on
 it deduplicate with a grouped ``min`` over a struct led by the arrival order
-``(received_at, batch_id, seq)``. That is a hash aggregate with a map-side
-partial step, so repeated payloads collapse before the shuffle and no group
-is ever collected into one task.
+``(received_at, batch_id, seq)``. The aggregate has a map-side partial
+step (sort-based for struct values, so it spills rather than failing), so
+repeated payloads collapse before the shuffle and no group is ever
+collected into one task.
 """
 
 from __future__ import annotations
