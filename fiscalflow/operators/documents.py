@@ -11,7 +11,7 @@ collected into one task.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fiscalflow.functions import dates, ids, xml
@@ -336,41 +336,46 @@ def late_arrivals(triaged: DataFrame) -> DataFrame:
 def replayed_batches(payloads: DataFrame) -> DataFrame:
     """Batches that resend an earlier batch of the same company.
 
-    A batch's content is its distinct ``(seq, payload)`` set, summarised by an
-    order-independent fingerprint (count plus sums of two 64-bit hashes) and
-    compared exactly on candidates: batches are grouped by fingerprint, never
-    paired all-with-all.
+    A batch's content is its distinct ``(seq, payload)`` set. The scan
+    reduces every payload to its SHA-256 digest, so the payload text itself
+    is never shuffled, and two payloads count as equal when their digests
+    are. Each batch gets an order-independent fingerprint (row count plus
+    sums of two 64-bit hashes of its rows); batches sharing a fingerprint
+    form a candidate group whose original is the earliest. Every candidate
+    is then checked row by row: each of its rows must also be a row of the
+    original. The fingerprint windows and the row check share one hash
+    partitioning, so the job is a single scan and three shuffles, with no
+    join and no all-pairs comparison.
     """
-    distinct_rows = payloads.select("company_id", "batch_id", "seq", "payload_b64").distinct()
-    h1 = F.xxhash64("seq", "payload_b64")
-    h2 = F.hash("payload_b64", "seq").cast("long")
-    batches = (
-        distinct_rows.groupBy("company_id", "batch_id")
-        .agg(
-            F.count(F.lit(1)).alias("payloads"),
-            F.sum(h1.cast("decimal(38,0)")).alias("fp1"),
-            F.sum(h2.cast("decimal(38,0)")).alias("fp2"),
-        )
-        .join(payloads.groupBy("batch_id").agg(F.min("received_at").alias("first_at")), "batch_id")
-    )
     fp = ["company_id", "payloads", "fp1", "fp2"]
-    originals = batches.groupBy(*fp).agg(F.min(F.struct("first_at", "batch_id")).alias("_o"), F.count(F.lit(1)).alias("n"))
-    cand = (
-        batches.join(originals.filter("n > 1"), fp)
-        .filter(F.col("batch_id") != F.col("_o.batch_id"))
-        .select("company_id", "batch_id", F.col("_o.batch_id").alias("original_batch_id"), "payloads")
+    digests = payloads.select(
+        "company_id", "batch_id", "seq", "received_at", F.sha2(F.col("payload_b64"), 256).alias("digest")
+    )
+    rows = digests.groupBy("company_id", "batch_id", "seq", "digest").agg(F.min("received_at").alias("first_at"))
+    in_batch = Window.partitionBy("company_id", "batch_id")
+    h1 = F.xxhash64("seq", "digest").cast("decimal(38,0)")
+    h2 = F.hash("digest", "seq").cast("long").cast("decimal(38,0)")
+    rows = rows.select(
+        "*",
+        F.count(F.lit(1)).over(in_batch).alias("payloads"),
+        F.sum(h1).over(in_batch).alias("fp1"),
+        F.sum(h2).over(in_batch).alias("fp2"),
+        F.min("first_at").over(in_batch).alias("batch_first_at"),
+    )
+    in_group = Window.partitionBy(*fp)
+    rows = rows.select(
+        "*", F.min(F.struct("batch_first_at", "batch_id")).over(in_group)["batch_id"].alias("original_batch_id")
     )
-    # Exact check of the candidates: every row of the replay is in the original.
-    b = distinct_rows.select(
-        F.col("batch_id").alias("original_batch_id"), "seq", "payload_b64", F.lit(True).alias("_hit")
+    same_row = Window.partitionBy(*fp, "seq", "digest")
+    rows = rows.select(
+        "*", F.max(F.col("batch_id") == F.col("original_batch_id")).over(same_row).alias("_in_original")
     )
-    matched = (
-        cand.join(distinct_rows, ["company_id", "batch_id"])
-        .join(b, ["original_batch_id", "seq", "payload_b64"], "left")
-        .groupBy("company_id", "batch_id", "original_batch_id", "payloads")
-        .agg(F.count_if(F.col("_hit").isNull()).alias("unmatched"))
+    replays = (
+        rows.filter(F.col("batch_id") != F.col("original_batch_id"))
+        .groupBy(*fp, "batch_id", "original_batch_id")
+        .agg(F.bool_and("_in_original").alias("_all_rows"))
     )
-    return matched.filter("unmatched = 0").select("batch_id", "company_id", "original_batch_id", "payloads")
+    return replays.filter("_all_rows").select("batch_id", "company_id", "original_batch_id", "payloads")
 
 
 def daily_volume(docs: DataFrame) -> DataFrame:
