@@ -303,11 +303,12 @@ def key_consistency(docs: DataFrame) -> DataFrame:
 def shared_documents(docs: DataFrame) -> DataFrame:
     """Documents held by two or more tenants, one row per tenant.
 
-    The tenant count is a grouped aggregate joined back on the key, so a
-    widely shared key never gathers its rows in one task.
+    ``docs`` has one row per tenant and key, so the tenant count is a count
+    over a window on the key: one shuffle, one read of the documents. A
+    window holds the holders of one document, a handful of parties at most.
     """
-    counts = docs.groupBy("doc_key").agg(F.countDistinct("company_id").alias("tenants")).filter("tenants >= 2")
-    return docs.join(counts, "doc_key").select("doc_key", "company_id", "doc_type", "direction", "tenants")
+    tenants = F.count(F.lit(1)).over(Window.partitionBy("doc_key")).alias("tenants")
+    return docs.select("doc_key", "company_id", "doc_type", "direction", tenants).filter("tenants >= 2")
 
 
 def late_arrivals(triaged: DataFrame) -> DataFrame:

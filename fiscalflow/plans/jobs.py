@@ -60,8 +60,12 @@ def discrepancy_keys(spark: SparkSession, root: str) -> DataFrame:
 
 
 def sample_discrepancies(spark: SparkSession, root: str) -> DataFrame:
-    """First ten keys per scope and class, with the number left over."""
-    return reconcile.sample_discrepancies(discrepancy_keys(spark, root))
+    """First ten keys per scope and class, with the number left over.
+
+    The samples and the counts both read the discrepant keys, so those are
+    materialised once rather than parsing the payloads twice.
+    """
+    return reconcile.sample_discrepancies(materialize(discrepancy_keys(spark, root)))
 
 
 def ingest_documents(spark: SparkSession, root: str) -> DataFrame:
@@ -213,11 +217,16 @@ def count_archive(spark: SparkSession, root: str) -> DataFrame:
     return count(scan_archive(spark, root))
 
 
-def merge_ledgers(spark: SparkSession, root: str) -> DataFrame:
-    """Delivered keys from every readable state snapshot."""
+def merge_ledgers(spark: SparkSession, root: str, reuse: bool = False) -> DataFrame:
+    """Delivered keys from every readable state snapshot.
+
+    With ``reuse`` the parsed ledger is materialised once, for jobs that
+    read it in several branches instead of parsing the JSON bodies again.
+    """
     from fiscalflow.sources.state import merge_ledgers as merge
 
-    return merge(Tables(spark, root).state_files)
+    ledger = merge(Tables(spark, root).state_files)
+    return materialize(ledger) if reuse else ledger
 
 
 def import_state(spark: SparkSession, root: str) -> DataFrame:
@@ -250,7 +259,7 @@ def ingest_stats(spark: SparkSession, root: str) -> DataFrame:
     from fiscalflow.operators import delivery
 
     t, docs, attached = _docs_and_cancellations(spark, root)
-    ledger = merge_ledgers(spark, root)
+    ledger = merge_ledgers(spark, root, reuse=True)
     deliveries = delivery.deliver_documents(docs, ledger)
     winners = docs.join(deliveries, delivery.LEDGER_KEY, "left_semi").select(*delivery.LEDGER_KEY, "batch_id", "seq")
     return delivery.ingest_stats(t, ledger, winners, attached)
@@ -264,10 +273,13 @@ def route_documents(spark: SparkSession, root: str) -> DataFrame:
 
 
 def select_documents(spark: SparkSession, root: str) -> DataFrame:
-    """First page of every company, month, type and role request."""
+    """First page of every company, month, type and role request.
+
+    Pages and totals both read the document table, materialised once.
+    """
     from fiscalflow.operators.routing import select_documents as select
 
-    return select(ingest_documents(spark, root))
+    return select(materialize(ingest_documents(spark, root)))
 
 
 def count_delivered(spark: SparkSession, root: str) -> DataFrame:
@@ -286,7 +298,7 @@ def _audit(spark: SparkSession, root: str):
     return audit(
         reg.audit_companies(t.registry),
         strict_document_files(t.archive_files),
-        merge_ledgers(spark, root),
+        merge_ledgers(spark, root, reuse=True),
         individual_download_flags(t.run_log),
     )
 
@@ -352,8 +364,13 @@ def audit_extras(spark: SparkSession, root: str) -> DataFrame:
     """Each extra archive key explained from the company's payloads."""
     from fiscalflow.operators.audit import audit_extras as explain
 
-    extras = discrepancy_keys(spark, root).filter(F.col("class") == "extra")
-    rows = triaged(spark, root).filter(F.col("doc_key").isNotNull()).select(
+    t = triaged(spark, root, reuse=True)
+    manifest = Tables(spark, root).manifest_rows
+    classified = reconcile.classify_keys(manifests.manifest_keys(manifest), documents.ingest_documents(t))
+    extras = reconcile.discrepancy_keys(
+        registry_scopes(spark, root), classified, manifests.manifest_scopes(manifest)
+    ).filter(F.col("class") == "extra")
+    rows = t.filter(F.col("doc_key").isNotNull()).select(
         "company_id", "doc_key", "batch_id", "seq", "dh_emi", "d_emi"
     )
     return explain(extras, rows)
@@ -567,7 +584,8 @@ def monthly_summary(spark: SparkSession, root: str) -> DataFrame:
 
     t, docs, attached = _docs_and_cancellations(spark, root)
     rows = Tables(spark, root).manifest_rows
-    classified = reconcile.classify_keys(manifests.manifest_keys(rows), docs)
+    # Key classes feed both the counts and the samples: classify once.
+    classified = materialize(reconcile.classify_keys(manifests.manifest_keys(rows), docs))
     scopes = registry_scopes(spark, root)
     rec = reconcile.reconcile_scopes(scopes, classified, manifests.manifest_scopes(rows))
     samples = reconcile.sample_discrepancies(

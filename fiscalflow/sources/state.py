@@ -1,6 +1,6 @@
 """JSON state snapshots flattened into tables.
 
-Bodies are parsed with ``from_json`` into maps and exploded level by level;
+Bodies are parsed with ``from_json`` into maps and flattened level by level;
 an unreadable body parses to null and is skipped. The ledger (documents
 already handed downstream) is the set of keys under ``processed_xml_keys``,
 whose month labels are spelled ``MM-YYYY`` or ``YYYY-MM``.
@@ -8,7 +8,7 @@ whose month labels are spelled ``MM-YYYY`` or ``YYYY-MM``.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -99,11 +99,22 @@ def _ts(col):
     return F.try_to_timestamp(col)
 
 
-def _empty_import_row(**values):
-    cols = []
-    for name, dtype in IMPORT_COLUMNS:
-        cols.append((values[name] if name in values else F.lit(None)).cast(dtype).alias(name))
-    return cols
+def _import_row(**values) -> Column:
+    """One flattened state entry as a struct of every import column, typed."""
+    return F.struct(*[(values.get(name, F.lit(None))).cast(dtype).alias(name) for name, dtype in IMPORT_COLUMNS])
+
+
+def _walk(m: Column, levels: int, leaf, keys: tuple = ()) -> Column:
+    """Array of ``leaf(key_1, ..., key_n, value)`` results over a map nested ``levels`` deep.
+
+    ``leaf`` returns an array of rows (or null to drop the entry); missing
+    maps and dropped entries contribute nothing.
+    """
+    if levels == 1:
+        parts = F.transform(F.map_entries(m), lambda e: leaf(*keys, e["key"], e["value"]))
+    else:
+        parts = F.transform(F.map_entries(m), lambda e: _walk(e["value"], levels - 1, leaf, keys + (e["key"],)))
+    return F.flatten(F.filter(parts, lambda a: a.isNotNull()))
 
 
 def import_state(state_files: DataFrame) -> DataFrame:
@@ -111,79 +122,72 @@ def import_state(state_files: DataFrame) -> DataFrame:
 
     ``kind`` is ledger, cursor, pendency, status, failed_company, daily or
     legacy_count. Legacy rows of unknown types or roles are dropped.
+
+    Map-only and single-pass: each body is parsed once per layout, every
+    section is walked with higher-order functions into one array of rows
+    per file, and one generator emits them, so the snapshots are scanned
+    once however many sections they hold.
     """
-    s = _parsed(state_files)
-    ledger = (
-        s.select("path", F.explode("s.processed_xml_keys").alias("c", "m"))
-        .select("path", "c", F.explode("m").alias("l", "t"))
-        .select("path", "c", "l", F.explode("t").alias("dt", "keys"))
-        .select("path", "c", "l", "dt", F.explode("keys").alias("k"))
-        .select(*_empty_import_row(path=F.col("path"), kind=F.lit("ledger"), company_id=F.col("c"),
-                                   month=dates.month_label(F.col("l")), doc_type=F.col("dt"), doc_key=F.col("k")))
-    )
-    cursors = (
-        s.select("path", F.explode("s.xml_skip_counts").alias("c", "m"))
-        .select("path", "c", F.explode("m").alias("l", "t"))
-        .select("path", "c", "l", F.explode("t").alias("dt", "r"))
-        .select("path", "c", "l", "dt", F.explode("r").alias("role", "n"))
-        .select(*_empty_import_row(path=F.col("path"), kind=F.lit("cursor"), company_id=F.col("c"),
-                                   month=dates.month_label(F.col("l")), doc_type=F.col("dt"), role=F.col("role"),
-                                   count=F.col("n")))
-    )
-    pend = (
-        s.select("path", F.explode("s.report_pendencies").alias("c", "m"))
-        .select("path", "c", F.explode("m").alias("l", "t"))
-        .select("path", "c", "l", F.explode("t").alias("dt", "p"))
-        .select(*_empty_import_row(
-            path=F.col("path"), kind=F.lit("pendency"), company_id=F.col("c"), month=dates.month_label(F.col("l")),
-            doc_type=F.col("dt"), status=F.col("p.status"), attempts=F.col("p.attempts"),
-            first_failure_at=_ts(F.col("p.first_failure_timestamp")),
-            last_attempt_at=_ts(F.coalesce(F.col("p.last_attempt"), F.col("p.last_attempt_timestamp")))))
-    )
-    status = (
-        s.select("path", F.explode("s.report_download_status").alias("c", "m"))
-        .select("path", "c", F.explode("m").alias("l", "t"))
-        .select("path", "c", "l", F.explode("t").alias("dt", "x"))
-        .select(*_empty_import_row(
-            path=F.col("path"), kind=F.lit("status"), company_id=F.col("c"), month=dates.month_label(F.col("l")),
-            doc_type=F.col("dt"), status=F.col("x.status"), last_attempt_at=_ts(F.col("x.timestamp")),
-            message=F.col("x.message"), file_path=F.col("x.file_path")))
-    )
-    failed = s.select("path", F.explode("s.failed_companies").alias("c", "x")).select(
-        *_empty_import_row(path=F.col("path"), kind=F.lit("failed_company"), company_id=F.col("c"),
-                           month=dates.month_label(F.col("x")["month"]), last_attempt_at=_ts(F.col("x")["timestamp"])))
-    daily = (
-        s.select("path", F.explode("s.daily_xml_tracking").alias("c", "m"))
-        .select("path", "c", F.explode("m").alias("l", "d"))
-        .select("path", "c", "l", F.explode("d").alias("day", "t"))
-        .select("path", "c", "l", "day", F.explode("t").alias("dt", "r"))
-        .select("path", "c", "l", "day", "dt", F.explode("r").alias("role", "keys"))
-        .select("path", "c", "l", "day", "dt", "role", F.explode("keys").alias("k"))
-        .select("*", dates.month_label(F.col("l")).alias("_month"))
-        .select(*_empty_import_row(
-            path=F.col("path"), kind=F.lit("daily"), company_id=F.col("c"), month=F.col("_month"),
-            doc_type=F.col("dt"), role=F.col("role"), doc_key=F.col("k"),
-            day=F.when(F.col("day").rlike(r"^\d{1,2}$"),
-                       F.try_to_date(F.format_string("%04d-%02d-%02d", F.year("_month"), F.month("_month"),
-                                                     F.col("day").cast("int"))))))
+    path = F.col("path")
+
+    def ledger(c, l, dt, keys):
+        return F.transform(keys, lambda k: _import_row(
+            path=path, kind=F.lit("ledger"), company_id=c, month=dates.month_label(l), doc_type=dt, doc_key=k))
+
+    def cursor(c, l, dt, role, n):
+        return F.array(_import_row(path=path, kind=F.lit("cursor"), company_id=c, month=dates.month_label(l),
+                                   doc_type=dt, role=role, count=n))
+
+    def pendency(c, l, dt, p):
+        return F.array(_import_row(
+            path=path, kind=F.lit("pendency"), company_id=c, month=dates.month_label(l), doc_type=dt,
+            status=p["status"], attempts=p["attempts"], first_failure_at=_ts(p["first_failure_timestamp"]),
+            last_attempt_at=_ts(F.coalesce(p["last_attempt"], p["last_attempt_timestamp"]))))
+
+    def status(c, l, dt, x):
+        return F.array(_import_row(
+            path=path, kind=F.lit("status"), company_id=c, month=dates.month_label(l), doc_type=dt,
+            status=x["status"], last_attempt_at=_ts(x["timestamp"]), message=x["message"], file_path=x["file_path"]))
+
+    def failed(c, x):
+        return F.array(_import_row(path=path, kind=F.lit("failed_company"), company_id=c,
+                                   month=dates.month_label(x["month"]), last_attempt_at=_ts(x["timestamp"])))
+
+    def daily(c, l, day, dt, role, keys):
+        month = dates.month_label(l)
+        day_date = F.when(day.rlike(r"^\d{1,2}$"), F.try_to_date(
+            F.format_string("%04d-%02d-%02d", F.year(month), F.month(month), day.cast("int"))))
+        return F.transform(keys, lambda k: _import_row(
+            path=path, kind=F.lit("daily"), company_id=c, month=month, doc_type=dt, role=role, doc_key=k,
+            day=day_date))
+
+    def legacy(l, c, type_role, n):
+        tr = F.split(type_role, "_")
+        known = (
+            l.rlike(r"^\d{4}/\d{2}$") & (F.size(tr) == 2)
+            & tr[0].isin(*KNOWN_TYPES) & tr[1].isin(*KNOWN_ROLES)
+        )
+        return F.when(known, F.array(_import_row(
+            path=path, kind=F.lit("legacy_count"), company_id=c,
+            month=F.try_to_date(F.concat(l, F.lit("/01")), "yyyy/MM/dd"),
+            doc_type=tr[0], role=tr[1], count=n)))
+
+    s = F.col("s")
+    sections = F.array(
+        _walk(s["processed_xml_keys"], 3, ledger),
+        _walk(s["xml_skip_counts"], 4, cursor),
+        _walk(s["report_pendencies"], 3, pendency),
+        _walk(s["report_download_status"], 3, status),
+        _walk(s["failed_companies"], 1, failed),
+        _walk(s["daily_xml_tracking"], 5, daily),
+        _walk(F.col("m"), 3, legacy),
     )
-    legacy_parsed = state_files.select("path", F.from_json("body", LEGACY_LAYOUT).alias("m"))
-    legacy = (
-        legacy_parsed.select("path", F.explode("m").alias("l", "cs"))
-        .filter(F.col("l").rlike(r"^\d{4}/\d{2}$"))
-        .select("path", "l", F.explode("cs").alias("c", "tr"))
-        .select("path", "l", "c", F.explode("tr").alias("type_role", "n"))
-        .select("*", F.split("type_role", "_").alias("_tr"))
-        .filter(F.col("_tr")[0].isin(*KNOWN_TYPES) & F.col("_tr")[1].isin(*KNOWN_ROLES) & (F.size("_tr") == 2))
-        .select(*_empty_import_row(
-            path=F.col("path"), kind=F.lit("legacy_count"), company_id=F.col("c"),
-            month=F.try_to_date(F.concat(F.col("l"), F.lit("/01")), "yyyy/MM/dd"),
-            doc_type=F.col("_tr")[0], role=F.col("_tr")[1], count=F.col("n")))
+    parsed = state_files.select(
+        "path",
+        F.from_json("body", CURRENT_LAYOUT, {"mode": "PERMISSIVE"}).alias("s"),
+        F.from_json("body", LEGACY_LAYOUT).alias("m"),
     )
-    out = ledger
-    for part in (cursors, pend, status, failed, daily, legacy):
-        out = out.unionByName(part)
-    return out
+    return parsed.select(F.inline(F.flatten(F.filter(sections, lambda a: a.isNotNull()))))
 
 
 def import_counts(imported: DataFrame) -> DataFrame:
