@@ -260,6 +260,29 @@ def quarantine(triaged: DataFrame) -> DataFrame:
     )
 
 
+def quarantine_summary(triaged: DataFrame) -> DataFrame:
+    """Rejected payloads per company, arrival month, outcome and reason.
+
+    Watches the provider's data quality over time: ``payloads`` counts
+    distinct payload rows (copies of a row count once), ``batches`` the
+    batches they came in, and ``share_pct`` their percentage of all payloads
+    the company received that month. One pass over the triage: every
+    outcome is counted per month in one aggregate, the monthly total is a
+    window over those few aggregated rows, and only rejects are kept.
+    """
+    rows = triaged.select(
+        "company_id", F.trunc(F.to_date("received_at"), "month").alias("month"), "outcome", "reason",
+        "batch_id", "seq",
+    ).distinct()
+    per = rows.groupBy("company_id", "month", "outcome", "reason").agg(
+        F.count(F.lit(1)).alias("payloads"), F.countDistinct("batch_id").alias("batches")
+    )
+    total = F.sum("payloads").over(Window.partitionBy("company_id", "month"))
+    return per.select("*", (100.0 * F.col("payloads") / total).alias("share_pct")).filter(
+        F.col("outcome").isin("parse_error", "info_error")
+    )
+
+
 def event_rows(triaged: DataFrame) -> DataFrame:
     """Every parsed event payload row (any outcome), with its typed fields."""
     return triaged.filter(F.col("parsed") & F.col("root").isin(*xml.EVENT_ROOTS)).select(

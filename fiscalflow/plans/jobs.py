@@ -78,6 +78,11 @@ def payload_outcomes(spark: SparkSession, root: str) -> DataFrame:
     return documents.payload_outcomes(triaged(spark, root))
 
 
+def quarantine_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Rejected payloads per company, arrival month and reason, with their share of the month."""
+    return documents.quarantine_summary(triaged(spark, root))
+
+
 def extract_events(spark: SparkSession, root: str) -> DataFrame:
     """Typed fiscal events of any type."""
     return documents.extract_events(triaged(spark, root))

@@ -98,3 +98,12 @@ def test_key_consistency(triaged):
     rows = {r.doc_key: r for r in documents.key_consistency(documents.ingest_documents(triaged)).collect()}
     assert rows[K1].month_matches and rows[K1].type_matches and rows[K1].issuer_matches
     assert not rows[K4].type_matches
+
+
+def test_quarantine_summary_counts_each_reject_once(triaged):
+    rows = {(r.outcome, r.reason): r for r in documents.quarantine_summary(triaged).collect()}
+    rejected = [v for v in EXPECTED_OUTCOMES.values() if v[0] != "document" and v[0] != "event"]
+    assert set(rows) == set(rejected)
+    assert all(r.payloads == 1 and r.batches == 1 and str(r.month) == "2025-09-01" for r in rows.values())
+    # 16 distinct payload rows arrived in September (the copy of b1/0 counts once).
+    assert all(abs(r.share_pct - 100.0 / 16) < 1e-9 for r in rows.values())
