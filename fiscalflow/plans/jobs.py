@@ -628,6 +628,14 @@ def stream_ingest(spark: SparkSession, root: str) -> DataFrame:
     return streams.stream_ingest(spark, root, scratch_path(spark, "stream-ingest"), registry_scopes(spark, root))
 
 
+def stream_cancellations(spark: SparkSession, root: str) -> DataFrame:
+    """Cancellations attached over a payload stream, orphans placed when originals land."""
+    from fiscalflow.session import scratch_path
+    from fiscalflow.streaming import jobs as streams
+
+    return streams.stream_cancellations(spark, root, scratch_path(spark, "stream-cancellations"))
+
+
 def stream_deliveries(spark: SparkSession, root: str) -> DataFrame:
     """Once-only deliveries over a payload stream."""
     from fiscalflow.session import scratch_path
