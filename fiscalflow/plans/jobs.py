@@ -641,7 +641,9 @@ def stream_deliveries(spark: SparkSession, root: str) -> DataFrame:
     from fiscalflow.session import scratch_path
     from fiscalflow.streaming import jobs as streams
 
-    return streams.stream_deliveries(spark, root, scratch_path(spark, "stream-deliveries"), merge_ledgers(spark, root))
+    return streams.stream_deliveries(
+        spark, root, scratch_path(spark, "stream-deliveries"), merge_ledgers(spark, root, reuse=True)
+    )
 
 
 def stream_daily_counts(spark: SparkSession, root: str) -> DataFrame:
