@@ -294,35 +294,38 @@ def count_delivered(spark: SparkSession, root: str) -> DataFrame:
     return count(registry_scopes(spark, root), merge_ledgers(spark, root))
 
 
-def _audit(spark: SparkSession, root: str):
+def _audit(spark: SparkSession, root: str, only: list[str] | None = None):
     from fiscalflow.operators.audit import audit_deliveries as audit
     from fiscalflow.sources.archive import strict_document_files
     from fiscalflow.sources.logs import individual_download_flags
 
     t = Tables(spark, root)
     return audit(
-        reg.audit_companies(t.registry),
+        reg.restrict_companies(reg.audit_companies(t.registry), only),
         strict_document_files(t.archive_files),
         merge_ledgers(spark, root, reuse=True),
         individual_download_flags(t.run_log),
     )
 
 
-def audit_deliveries(spark: SparkSession, root: str) -> DataFrame:
-    """Per registry company: archived, ledger and undelivered counts per type."""
-    return _audit(spark, root)[0]
+def audit_deliveries(spark: SparkSession, root: str, only: list[str] | None = None) -> DataFrame:
+    """Per registry company: archived, ledger and undelivered counts per type.
+
+    ``only`` limits the audit to a list of company ids.
+    """
+    return _audit(spark, root, only)[0]
 
 
-def audit_delivery_gaps(spark: SparkSession, root: str) -> DataFrame:
-    """Every archived-but-undelivered key with its file."""
-    return _audit(spark, root)[1]
+def audit_delivery_gaps(spark: SparkSession, root: str, only: list[str] | None = None) -> DataFrame:
+    """Every archived-but-undelivered key with its file, optionally for listed companies only."""
+    return _audit(spark, root, only)[1]
 
 
-def stage_undelivered(spark: SparkSession, root: str) -> DataFrame:
-    """Staging outcome counts per company."""
+def stage_undelivered(spark: SparkSession, root: str, only: list[str] | None = None) -> DataFrame:
+    """Staging outcome counts per company, optionally for listed companies only."""
     from fiscalflow.operators.audit import stage_undelivered as stage
 
-    return stage(audit_delivery_gaps(spark, root), Tables(spark, root).archive_files)
+    return stage(audit_delivery_gaps(spark, root, only), Tables(spark, root).archive_files)
 
 
 def resync_ledger(spark: SparkSession, root: str) -> DataFrame:

@@ -33,6 +33,18 @@ def load_companies(registry: DataFrame) -> DataFrame:
     return _graded(registry).filter(F.col("reason").isNull()).select("row_no", "company_id", "folder").orderBy("row_no")
 
 
+def restrict_companies(df: DataFrame, company_ids: list[str] | None, column: str = "company_id") -> DataFrame:
+    """Rows of the chosen companies only; every row when no list is given.
+
+    The list is a literal ``isin`` filter, so it is pushed down to the scan
+    wherever the column is stored and a run limited to a few companies reads
+    only their rows.
+    """
+    if not company_ids:
+        return df
+    return df.filter(F.col(column).isin(list(company_ids)))
+
+
 def rejected_companies(registry: DataFrame) -> DataFrame:
     """Dropped registry rows with the reason."""
     return _graded(registry).filter(F.col("reason").isNotNull()).select("row_no", "reason")
