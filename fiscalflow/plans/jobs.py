@@ -559,8 +559,8 @@ def _names(spark: SparkSession, root: str):
     from fiscalflow.functions.names import match_name
 
     t = Tables(spark, root)
-    comps = reg.load_companies(t.registry).join(t.registry.select("row_no", "nome_tratado"), "row_no").select(
-        "row_no", "company_id", match_name(F.col("nome_tratado")).alias("name")
+    comps = reg.kept_rows(t.registry).select(
+        "row_no", "company_id", match_name(F.col("name")).alias("name")
     ).filter(F.length("name") > 0)
     targets = t.watch_list.select("target_id", match_name(F.col("name")).alias("target_name")).filter(
         F.length("target_name") > 0

@@ -28,9 +28,14 @@ def _graded(registry: DataFrame) -> DataFrame:
     )
 
 
+def kept_rows(registry: DataFrame) -> DataFrame:
+    """Valid registry rows with ``row_no, company_id, folder, name``; duplicates are kept."""
+    return _graded(registry).filter(F.col("reason").isNull()).select("row_no", "company_id", "folder", "name")
+
+
 def load_companies(registry: DataFrame) -> DataFrame:
     """Kept registry rows in ``row_no`` order; duplicates are kept."""
-    return _graded(registry).filter(F.col("reason").isNull()).select("row_no", "company_id", "folder").orderBy("row_no")
+    return kept_rows(registry).select("row_no", "company_id", "folder").orderBy("row_no")
 
 
 def restrict_companies(df: DataFrame, company_ids: list[str] | None, column: str = "company_id") -> DataFrame:
