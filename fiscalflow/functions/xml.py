@@ -87,9 +87,32 @@ def base64_decode(clean: Column) -> Column:
     return F.when(F.length(clean) % 4 == 0, F.try_to_binary(clean, F.lit("base64")))
 
 
+def base64_strict(text: Column) -> Column:
+    """Spark's own base64 decoding of the text as it is; null when it fails."""
+    return F.try_to_binary(text, F.lit("base64"))
+
+
+def base64_pick(text: Column, strict: Column) -> Column:
+    """Bytes of base64 text under the lenient rule, given its strict decoding.
+
+    A text whose strict decoding has exactly ``3 * len / 4 - padding`` bytes
+    consists of whole 4-character groups of decoded characters only: any
+    skipped character, early ``=`` or missing padding changes that count,
+    and Spark's strict decoding rejects characters outside the standard
+    alphabet (the URL-safe ``-`` and ``_`` included). The lenient rule then
+    keeps the text as it is and yields the same bytes. Both lengths are
+    known without a pass over the text, so the character-by-character
+    cleaning only runs on the rare values that fail this check.
+    """
+    n = F.octet_length(text)
+    pad = F.when(text.endswith("=="), 2).when(text.endswith("="), 1).otherwise(0)
+    canonical = (n % 4 == 0) & (F.octet_length(strict) * 4 == n * 3 - pad * 4)
+    return F.when(canonical, strict).otherwise(base64_decode(base64_clean(text)))
+
+
 def base64_bytes(text: Column) -> Column:
     """Bytes of base64 text after dropping non-alphabet characters; null if undecodable."""
-    return base64_decode(base64_clean(text))
+    return base64_pick(text, base64_strict(text))
 
 
 def xml_text(raw: Column) -> Column:

@@ -87,8 +87,8 @@ def triage_payloads(payloads: DataFrame) -> DataFrame:
     above all the XML parse, is computed once per row.
     """
     keep = [F.col(c) for c in payloads.columns]
-    s0 = payloads.select(*keep, xml.base64_clean(F.col("payload_b64")).alias("_b64"))
-    s1 = s0.select(*keep, xml.base64_decode(F.col("_b64")).alias("_raw"))
+    s0 = payloads.select(*keep, xml.base64_strict(F.col("payload_b64")).alias("_strict"))
+    s1 = s0.select(*keep, xml.base64_pick(F.col("payload_b64"), F.col("_strict")).alias("_raw"))
     s2 = s1.select(*keep, F.col("_raw").isNull().alias("_bad_b64"), F.length("_raw").alias("_len"),
                    xml.strip_prefixes(xml.xml_text(F.col("_raw"))).alias("_text"))
     return _triage_text(s2, payloads.columns)

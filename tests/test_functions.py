@@ -4,7 +4,7 @@ from datetime import date, datetime
 
 from pyspark.sql import functions as F
 
-from fiscalflow.functions import dates, ids, names
+from fiscalflow.functions import dates, ids, names, xml
 
 
 def one_col(spark, values, fn, dtype="string"):
@@ -71,3 +71,14 @@ def test_key_month_and_month_label(spark):
         None,
         None,
     ]
+
+
+def test_base64_fast_path_equals_lenient_rule(spark):
+    # Made-up base64 texts: canonical, unpadded, with stray, URL-safe, white-space,
+    # non-ASCII and early-padding characters, empty and null.
+    values = ["", "YWJj", "YWJjZA==", "YWJjZGU=", "YWJjZA", "YWJj!ZGVm", "YWJj ZGVm", "YW-j", "YW_j",
+              "YQ==YWJj", "YWJj\nZGVm", "=YWJ", "YWJjZA==" * 500, "\u00c0WJj", "YWJjZA=!", None]
+    fast = one_col(spark, values, xml.base64_bytes, "string")
+    lenient = one_col(spark, values, lambda c: xml.base64_decode(xml.base64_clean(c)), "string")
+    assert fast == lenient
+    assert fast[1] == b"abc" and fast[4] is None and fast[5] == fast[6] == b"abcdef" and fast[-1] is None
