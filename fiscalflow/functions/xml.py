@@ -2,9 +2,10 @@
 
 A payload is base64 text of one XML document. Decoding follows the usual
 lenient base64 rule (characters outside the alphabet are dropped, padding is
-required), reads UTF-8 unless the declaration says ISO-8859-1, ignores a
-byte-order mark and drops element prefixes (``nfe:``), which ``from_xml``
-would otherwise read as null. The root element name is read separately,
+required), reads UTF-8 unless the declaration says ISO-8859-1 and ignores a
+byte-order mark. ``from_xml`` reads elements by their local name
+(``ignoreNamespace``), so prefixed elements (``nfe:``) parse like plain ones
+without rewriting the text. The root element name is read separately,
 because ``from_xml`` does not check it.
 """
 
@@ -22,8 +23,7 @@ EVENT_ROOTS = {"procEventoNFe": "NFe", "procEventoCTe": "CTe"}
 BASE64_ALPHABET = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/="
 _B64_JUNK = r"[^A-Za-z0-9+/=]+"
 _LATIN_DECL = r"(?i)^\W{0,4}<\?xml[^>]*encoding\s*=\s*[\"'](ISO-8859-1|ISO8859-1|LATIN-?1)[\"']"
-_PREFIX = r"<(/?)[A-Za-z_][\w.\-]*:"
-_ROOT = r"(?s)^\s*(?:<\?.*?\?>\s*)?(?:<!--.*?-->\s*)*<([A-Za-z_][\w.\-]*)"
+_ROOT = r"(?s)^\s*(?:<\?.*?\?>\s*)?(?:<!--.*?-->\s*)*<(?:[A-Za-z_][\w.\-]*:)?([A-Za-z_][\w.\-]*)"
 
 _PARTY = T.StructType([T.StructField("CNPJ", T.StringType()), T.StructField("CPF", T.StringType())])
 _IDE = T.StructType(
@@ -69,7 +69,7 @@ FISCAL_XML_SCHEMA = T.StructType(
     ]
 )
 
-_XML_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt_record"}
+_XML_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt_record", "ignoreNamespace": "true"}
 
 
 def base64_clean(text: Column) -> Column:
@@ -126,13 +126,8 @@ def xml_text(raw: Column) -> Column:
     return F.regexp_replace(text, "^\ufeff", "")
 
 
-def strip_prefixes(text: Column) -> Column:
-    """Remove namespace prefixes from element names (``<nfe:infNFe>`` to ``<infNFe>``)."""
-    return F.regexp_replace(text, _PREFIX, "<$1")
-
-
 def root_name(text: Column) -> Column:
-    """Name of the root element, after any declaration and comments; null if none."""
+    """Local name of the root element (prefix dropped), after any declaration and comments; null if none."""
     name = F.regexp_extract(text, _ROOT, 1)
     return F.when(name != "", name)
 

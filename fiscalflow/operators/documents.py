@@ -90,7 +90,7 @@ def triage_payloads(payloads: DataFrame) -> DataFrame:
     s0 = payloads.select(*keep, xml.base64_strict(F.col("payload_b64")).alias("_strict"))
     s1 = s0.select(*keep, xml.base64_pick(F.col("payload_b64"), F.col("_strict")).alias("_raw"))
     s2 = s1.select(*keep, F.col("_raw").isNull().alias("_bad_b64"), F.length("_raw").alias("_len"),
-                   xml.strip_prefixes(xml.xml_text(F.col("_raw"))).alias("_text"))
+                   xml.xml_text(F.col("_raw")).alias("_text"))
     return _triage_text(s2, payloads.columns)
 
 
@@ -98,7 +98,7 @@ def triage_xml_text(df: DataFrame, text_col: str) -> DataFrame:
     """Triage of rows that already hold XML text (single-document responses)."""
     keep = [F.col(c) for c in df.columns]
     s2 = df.select(*keep, F.lit(False).alias("_bad_b64"), F.length(text_col).alias("_len"),
-                   xml.strip_prefixes(F.regexp_replace(F.col(text_col), "^\ufeff", "")).alias("_text"))
+                   F.regexp_replace(F.col(text_col), "^\ufeff", "").alias("_text"))
     return _triage_text(s2, df.columns)
 
 
