@@ -41,9 +41,9 @@ def load_companies(registry: DataFrame) -> DataFrame:
 def restrict_companies(df: DataFrame, company_ids: list[str] | None, column: str = "company_id") -> DataFrame:
     """Rows of the chosen companies only; every row when no list is given.
 
-    The list is a literal ``isin`` filter, so it is pushed down to the scan
-    wherever the column is stored and a run limited to a few companies reads
-    only their rows.
+    The list is a literal ``isin`` filter: pushed down to the scan where the
+    column is stored as is, and applied before any join where it is derived,
+    so a run limited to a few companies joins and counts only their rows.
     """
     if not company_ids:
         return df
