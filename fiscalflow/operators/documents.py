@@ -360,46 +360,50 @@ def late_arrivals(triaged: DataFrame) -> DataFrame:
 def replayed_batches(payloads: DataFrame) -> DataFrame:
     """Batches that resend an earlier batch of the same company.
 
-    A batch's content is its distinct ``(seq, payload)`` set. The scan
-    reduces every payload to its SHA-256 digest, so the payload text itself
-    is never shuffled, and two payloads count as equal when their digests
-    are. Each batch gets an order-independent fingerprint (row count plus
-    sums of two 64-bit hashes of its rows); batches sharing a fingerprint
-    form a candidate group whose original is the earliest. Every candidate
-    is then checked row by row: each of its rows must also be a row of the
-    original. The fingerprint windows and the row check share one hash
-    partitioning, so the job is a single scan and three shuffles, with no
-    join and no all-pairs comparison.
+    A batch's content is its distinct ``(seq, payload)`` set. The one scan
+    of the payloads reduces each to its SHA-256 digest, so payload text is
+    never shuffled (two payloads count as equal when their digests are),
+    and the digest rows are materialised once for the three readers below.
+    Every step is skew-safe: a batch's fingerprint (row count plus sums of
+    two 64-bit hashes of its rows) and each fingerprint group's original
+    (earliest first arrival, then batch id) are grouped aggregates with
+    map-side partial steps, so a batch resent thousands of times never
+    gathers its copies in one task; candidates are then checked row by row
+    with joins on ``(company, batch, seq, digest)``, keys that do not repeat.
     """
+    from fiscalflow.session import materialize
+
     fp = ["company_id", "payloads", "fp1", "fp2"]
     digests = payloads.select(
         "company_id", "batch_id", "seq", "received_at", F.sha2(F.col("payload_b64"), 256).alias("digest")
     )
-    rows = digests.groupBy("company_id", "batch_id", "seq", "digest").agg(F.min("received_at").alias("first_at"))
-    in_batch = Window.partitionBy("company_id", "batch_id")
+    rows = materialize(
+        digests.groupBy("company_id", "batch_id", "seq", "digest").agg(F.min("received_at").alias("first_at"))
+    )
     h1 = F.xxhash64("seq", "digest").cast("decimal(38,0)")
     h2 = F.hash("digest", "seq").cast("long").cast("decimal(38,0)")
-    rows = rows.select(
-        "*",
-        F.count(F.lit(1)).over(in_batch).alias("payloads"),
-        F.sum(h1).over(in_batch).alias("fp1"),
-        F.sum(h2).over(in_batch).alias("fp2"),
-        F.min("first_at").over(in_batch).alias("batch_first_at"),
+    batches = rows.groupBy("company_id", "batch_id").agg(
+        F.count(F.lit(1)).alias("payloads"), F.sum(h1).alias("fp1"), F.sum(h2).alias("fp2"),
+        F.min("first_at").alias("first_at"),
+    )
+    originals = batches.groupBy(*fp).agg(
+        F.min(F.struct("first_at", "batch_id"))["batch_id"].alias("original_batch_id")
     )
-    in_group = Window.partitionBy(*fp)
-    rows = rows.select(
-        "*", F.min(F.struct("batch_first_at", "batch_id")).over(in_group)["batch_id"].alias("original_batch_id")
+    cand = (
+        batches.join(originals, fp)
+        .filter(F.col("batch_id") != F.col("original_batch_id"))
+        .select("company_id", "batch_id", "original_batch_id", "payloads")
     )
-    same_row = Window.partitionBy(*fp, "seq", "digest")
-    rows = rows.select(
-        "*", F.max(F.col("batch_id") == F.col("original_batch_id")).over(same_row).alias("_in_original")
+    in_original = rows.select(
+        "company_id", F.col("batch_id").alias("original_batch_id"), "seq", "digest", F.lit(True).alias("_hit")
     )
-    replays = (
-        rows.filter(F.col("batch_id") != F.col("original_batch_id"))
-        .groupBy(*fp, "batch_id", "original_batch_id")
-        .agg(F.bool_and("_in_original").alias("_all_rows"))
+    checked = (
+        cand.join(rows.select("company_id", "batch_id", "seq", "digest"), ["company_id", "batch_id"])
+        .join(in_original, ["company_id", "original_batch_id", "seq", "digest"], "left")
+        .groupBy("company_id", "batch_id", "original_batch_id", "payloads")
+        .agg(F.count_if(F.col("_hit").isNull()).alias("unmatched"))
     )
-    return replays.filter("_all_rows").select("batch_id", "company_id", "original_batch_id", "payloads")
+    return checked.filter("unmatched = 0").select("batch_id", "company_id", "original_batch_id", "payloads")
 
 
 def daily_volume(docs: DataFrame) -> DataFrame:
