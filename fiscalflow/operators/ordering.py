@@ -33,3 +33,28 @@ def number_rows(df: DataFrame, order: list[Column], name: str) -> DataFrame:
         .drop("_mid", "_part", "_idx", "_off")
         .orderBy(name)
     )
+
+
+def rank_within(df: DataFrame, groups: list[str], order: list[Column], name: str) -> DataFrame:
+    """Number rows 1..n within each group in ``order``, without one task per group.
+
+    A window partitioned by a few group keys sends each whole group to one
+    task. Here the rows are range-partitioned by ``(groups, order)``
+    instead, so a large group spreads over many partitions, where its rows
+    are contiguous. Each (partition, group) pair has a first row id and a
+    size; the group's offset in a partition is its size in earlier
+    partitions. That table has at most partitions × groups rows, a proven
+    small size, and is broadcast. ``order`` must end in a unique key of the
+    group and group keys must not be null.
+    """
+    keys = [F.col(g) for g in groups]
+    sorted_df = df.orderBy(*keys, *order).withColumn("_mid", F.monotonically_increasing_id())
+    local = sorted_df.withColumn("_part", F.shiftright("_mid", _ROW_BITS))
+    heads = local.groupBy("_part", *groups).agg(F.min("_mid").alias("_first"), F.count(F.lit(1)).alias("_n"))
+    earlier = Window.partitionBy(*groups).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = heads.select("_part", *groups, "_first", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_off"))
+    return (
+        local.join(F.broadcast(offsets), ["_part", *groups])
+        .select("*", (F.col("_off") + F.col("_mid") - F.col("_first") + 1).cast("int").alias(name))
+        .drop("_mid", "_part", "_first", "_off")
+    )

@@ -4,6 +4,9 @@ import itertools
 import random
 from datetime import date, datetime, timedelta
 
+from pyspark.sql import functions as F
+
+from conftest import data_dir
 from fiscalflow.operators import coverage, matching, ordering, progress
 from fiscalflow.sources import registry as reg
 
@@ -107,3 +110,30 @@ def test_blocked_matching_equals_all_pairs(spark):
     blocked = {(r.row_no, r.target_id) for r in matching.scored_pairs(ldf, rdf).filter("score >= 90").collect()}
     brute = {(i, j) for i, a in left for j, b in right if matching.token_set_ratio(a, b) >= 90}
     assert blocked == brute
+
+
+def test_rank_within_equals_window_rank(spark):
+    from pyspark.sql import Window
+
+    # Generated rows: three groups of very different sizes, many ties in the
+    # leading order column, a unique id last; spread over many partitions.
+    rows = [(g, (i * 7919) % 13, i) for g, n in (("a", 900), ("b", 40), ("c", 1)) for i in range(n)]
+    df = spark.createDataFrame(rows, "g string, v long, id long").repartition(16)
+    order = [F.col("v").desc(), F.col("id").asc()]
+    got = ordering.rank_within(df, ["g"], order, "rank").select("g", "id", "rank").collect()
+    want = df.select("g", "id", F.row_number().over(Window.partitionBy("g").orderBy(*order)).alias("rank")).collect()
+    assert sorted(map(tuple, got)) == sorted(map(tuple, want))
+
+
+def test_rank_gaps_ranks_like_a_window(spark):
+    from pyspark.sql import Window
+
+    from fiscalflow.plans import jobs
+
+    got = jobs.rank_gaps(spark, f"{data_dir()}/sf0.01").cache()
+    w = Window.partitionBy("month", "doc_type").orderBy(
+        F.col("coverage_pct").asc(), F.col("significant_gaps").desc(), F.col("company_id").asc()
+    )
+    want = got.drop("rank").select("*", F.row_number().over(w).alias("rank"))
+    assert got.count() > 0
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.select(*got.columns).collect()))
