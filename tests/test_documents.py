@@ -107,3 +107,28 @@ def test_quarantine_summary_counts_each_reject_once(triaged):
     assert all(r.payloads == 1 and r.batches == 1 and str(r.month) == "2025-09-01" for r in rows.values())
     # 16 distinct payload rows arrived in September (the copy of b1/0 counts once).
     assert all(abs(r.share_pct - 100.0 / 16) < 1e-9 for r in rows.values())
+
+
+def test_quarantine_summary_matches_outcomes_on_tables(spark):
+    from collections import Counter, defaultdict
+
+    from conftest import data_dir
+    from fiscalflow.plans import jobs
+    from fiscalflow.sources.tables import Tables
+
+    root = f"{data_dir()}/odd"
+    arrival = {(r.batch_id, r.seq): r.received_at for r in Tables(spark, root).payloads.collect()}
+    outcomes = jobs.payload_outcomes(spark, root).collect()
+    months = {k: v.date().replace(day=1) for k, v in arrival.items()}
+    per, batches, totals = Counter(), defaultdict(set), Counter()
+    for r in outcomes:
+        m = months[(r.batch_id, r.seq)]
+        totals[(r.company_id, m)] += 1
+        if r.outcome in ("parse_error", "info_error"):
+            per[(r.company_id, m, r.outcome, r.reason)] += 1
+            batches[(r.company_id, m, r.outcome, r.reason)].add(r.batch_id)
+    got = {(r.company_id, r.month, r.outcome, r.reason): r for r in jobs.quarantine_summary(spark, root).collect()}
+    assert set(got) == set(per) and len(per) > 0
+    for k, n in per.items():
+        assert got[k].payloads == n and got[k].batches == len(batches[k])
+        assert abs(got[k].share_pct - 100.0 * n / totals[k[:2]]) < 1e-9
