@@ -7,6 +7,8 @@ most one original and no join fans out.
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -98,6 +100,22 @@ def attach_cancellations(cancellations: DataFrame, documents: DataFrame) -> Data
     )
 
 
+def orphan_ageing(attached: DataFrame, as_of: date) -> DataFrame:
+    """Cancellations still waiting for their original, with the days waited.
+
+    An orphan waits from the arrival of its event payload until ``as_of``.
+    ``age`` sorts them for follow-up: under a week, up to the 40 days a
+    cancellation may trail its document, and older, when the original is
+    unlikely to arrive in a batch and is better fetched by key.
+    """
+    days = F.datediff(F.lit(as_of), F.to_date("received_at"))
+    age = F.when(days < 7, "under_7_days").when(days <= 40, "7_to_40_days").otherwise("over_40_days")
+    return attached.filter(F.col("location") == "orphan").select(
+        "company_id", "event_id", "doc_type", "doc_key", "event_type", "event_at",
+        F.col("received_at").alias("arrived_at"), days.alias("days_waiting"), age.alias("age"),
+    )
+
+
 def rematch_orphans(attached: DataFrame, archive_keys: DataFrame) -> DataFrame:
     """Retry orphans against the current archive, in the key month or the event month.
 

@@ -196,6 +196,17 @@ def rematch_orphans(spark: SparkSession, root: str) -> DataFrame:
     return canc.rematch_orphans(attached, archive_primary_keys(spark, root))
 
 
+# Reference date of the orphan ageing report, after the latest landing.
+ORPHAN_AS_OF = date(2026, 1, 5)
+
+
+def orphan_ageing(spark: SparkSession, root: str) -> DataFrame:
+    """Cancellations still waiting for their original, with days waited and an age band."""
+    from fiscalflow.operators import cancellations as canc
+
+    return canc.orphan_ageing(_docs_and_cancellations(spark, root)[2], ORPHAN_AS_OF)
+
+
 def count_cancellations(spark: SparkSession, root: str) -> DataFrame:
     """Archived cancellation files per folder, month and event type."""
     from fiscalflow.operators import cancellations as canc

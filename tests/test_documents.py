@@ -132,3 +132,21 @@ def test_quarantine_summary_matches_outcomes_on_tables(spark):
     for k, n in per.items():
         assert got[k].payloads == n and got[k].batches == len(batches[k])
         assert abs(got[k].share_pct - 100.0 * n / totals[k[:2]]) < 1e-9
+
+
+def test_orphan_ageing_lists_every_orphan_with_its_wait(spark):
+    from datetime import date
+
+    from conftest import data_dir
+    from fiscalflow.plans import jobs
+
+    root = f"{data_dir()}/odd"
+    orphans = {(r.company_id, r.event_id): r for r in jobs.attach_cancellations(spark, root).collect()
+               if r.location == "orphan"}
+    got = {(r.company_id, r.event_id): r for r in jobs.orphan_ageing(spark, root).collect()}
+    assert set(got) == set(orphans) and len(got) > 0
+    for r in got.values():
+        days = (jobs.ORPHAN_AS_OF - r.arrived_at.date()).days
+        band = "under_7_days" if days < 7 else "7_to_40_days" if days <= 40 else "over_40_days"
+        assert (r.days_waiting, r.age) == (days, band)
+    assert date(2026, 1, 5) == jobs.ORPHAN_AS_OF
