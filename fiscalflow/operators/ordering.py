@@ -1,38 +1,29 @@
-"""Dense global row numbers without moving all rows into one partition."""
+"""Dense global row numbers without moving all rows into one partition.
+
+The rows are sorted over range partitions and written once, with ids that
+hold the partition in their upper bits and the row's place in it in their
+lower bits. Offsets and numbers are both read from those stored rows, so
+they always agree: a sort that ran twice could cut its ranges differently.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from fiscalflow.session import store
+
 _ROW_BITS = 33
 
 
-def number_rows(df: DataFrame, order: list[Column], name: str) -> DataFrame:
-    """Number rows 1..n in ``order``, as a distributed sort plus partition offsets.
+def _sorted_rows(df: DataFrame, order: list[Column]) -> DataFrame:
+    ids = df.orderBy(*order).withColumn("_mid", F.monotonically_increasing_id())
+    return store(ids, "sorted-rows").withColumn("_part", F.shiftright("_mid", _ROW_BITS))
 
-    After a range-partitioned sort, ``monotonically_increasing_id`` holds the
-    partition index in its upper bits and the row's place in the partition
-    in its lower bits. Per-partition counts (one row per partition, a proven
-    small table) give each partition's offset.
-    """
-    sorted_df = df.orderBy(*order).withColumn("_mid", F.monotonically_increasing_id())
-    local = sorted_df.select(
-        "*",
-        F.shiftright("_mid", _ROW_BITS).alias("_part"),
-        (F.col("_mid") - F.shiftleft(F.shiftright("_mid", _ROW_BITS), _ROW_BITS)).alias("_idx"),
-    )
-    sizes = local.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
-    offsets = sizes.select(
-        "_part",
-        (F.sum("_n").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1))).alias("_off"),
-    )
-    return (
-        local.join(F.broadcast(offsets), "_part")
-        .select("*", (F.coalesce("_off", F.lit(0)) + F.col("_idx") + 1).cast("int").alias(name))
-        .drop("_mid", "_part", "_idx", "_off")
-        .orderBy(name)
-    )
+
+def number_rows(df: DataFrame, order: list[Column], name: str) -> DataFrame:
+    """Number rows 1..n in ``order``; ties take any order among themselves."""
+    return rank_within(df, [], order, name)
 
 
 def rank_within(df: DataFrame, groups: list[str], order: list[Column], name: str) -> DataFrame:
@@ -43,18 +34,19 @@ def rank_within(df: DataFrame, groups: list[str], order: list[Column], name: str
     instead, so a large group spreads over many partitions, where its rows
     are contiguous. Each (partition, group) pair has a first row id and a
     size; the group's offset in a partition is its size in earlier
-    partitions. That table has at most partitions × groups rows, a proven
-    small size, and is broadcast. ``order`` must end in a unique key of the
-    group and group keys must not be null.
+    partitions. Null group keys form a group of their own.
     """
-    keys = [F.col(g) for g in groups]
-    sorted_df = df.orderBy(*keys, *order).withColumn("_mid", F.monotonically_increasing_id())
-    local = sorted_df.withColumn("_part", F.shiftright("_mid", _ROW_BITS))
-    heads = local.groupBy("_part", *groups).agg(F.min("_mid").alias("_first"), F.count(F.lit(1)).alias("_n"))
+    rows = _sorted_rows(df, [*map(F.col, groups), *order])
+    heads = rows.groupBy("_part", *groups).agg(F.min("_mid").alias("_first"), F.count(F.lit(1)).alias("_n"))
     earlier = Window.partitionBy(*groups).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = heads.select("_part", *groups, "_first", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_off"))
-    return (
-        local.join(F.broadcast(offsets), ["_part", *groups])
-        .select("*", (F.col("_off") + F.col("_mid") - F.col("_first") + 1).cast("int").alias(name))
-        .drop("_mid", "_part", "_first", "_off")
+    offsets = heads.select(
+        F.col("_part").alias("_p"),
+        *(F.col(g).alias(f"_g{i}") for i, g in enumerate(groups)),
+        (F.coalesce(F.sum("_n").over(earlier), F.lit(0)) - F.col("_first") + 1).alias("_shift"),
+    )
+    same = F.col("_part") == F.col("_p")
+    for i, g in enumerate(groups):
+        same = same & F.col(g).eqNullSafe(F.col(f"_g{i}"))
+    return rows.join(offsets, same).select(
+        *(F.col(c) for c in df.columns), (F.col("_mid") + F.col("_shift")).alias(name)
     )

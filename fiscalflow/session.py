@@ -7,6 +7,8 @@ intermediates go under the folder the cluster names in
 
 from __future__ import annotations
 
+import re
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,6 +22,7 @@ DEFAULT_CONF = {
     "spark.sql.streaming.stateStore.providerClass":
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.session.timeZone": "UTC",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
@@ -40,22 +43,27 @@ def build_session(master: str | None = None, app_name: str = "fiscalflow", **con
 
 
 def checkpoint_root(spark: SparkSession) -> str | None:
-    """The shared checkpoint folder of the session, or None when none is set."""
-    d = spark.sparkContext.getCheckpointDir()
-    if d:
-        return d
-    d = spark.conf.get("spark.checkpoint.dir", None)
-    if d:
-        spark.sparkContext.setCheckpointDir(d)
-        return spark.sparkContext.getCheckpointDir()
-    return None
+    """The shared checkpoint folder of the session, or None when none is set.
+
+    A session on a ``local`` master that names none gets a fresh temporary
+    folder, because all its tasks share this machine's disk.
+    """
+    sc = spark.sparkContext
+    if not sc.getCheckpointDir():
+        d = spark.conf.get("spark.checkpoint.dir", None)
+        if not d and re.fullmatch(r"local(\[.*\])?", sc.master):
+            d = tempfile.mkdtemp(prefix="fiscalflow-checkpoints-")
+        if not d:
+            return None
+        sc.setCheckpointDir(d)
+    return sc.getCheckpointDir()
 
 
 def require_checkpoint_root(spark: SparkSession) -> str:
-    """The shared checkpoint folder; raises when the session names none."""
+    """The shared checkpoint folder; raises when a cluster session names none."""
     d = checkpoint_root(spark)
     if not d:
-        raise RuntimeError("spark.checkpoint.dir is not set; streaming jobs need a shared folder")
+        raise RuntimeError("spark.checkpoint.dir is not set; name a folder that the whole cluster shares")
     return d
 
 
@@ -65,15 +73,24 @@ def scratch_path(spark: SparkSession, label: str) -> str:
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Cut the lineage of an intermediate read by several branches.
+    """Write an intermediate read by several branches once, and cut its lineage.
 
-    With a shared checkpoint folder the rows are written there once
-    (reliable checkpoint, survives executor loss); without one the frame is
-    returned unchanged and recomputed per branch.
+    The rows go to the shared checkpoint folder (reliable checkpoint), so
+    they survive the loss of an executor.
     """
-    if checkpoint_root(df.sparkSession):
-        return df.checkpoint(eager=True)
-    return df
+    require_checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
+def store(df: DataFrame, label: str) -> DataFrame:
+    """Write an intermediate as a Parquet table in the shared folder and read it back.
+
+    Against ``materialize`` the files are compressed and columnar, later
+    reads prune columns, and the optimizer knows the table's size.
+    """
+    path = scratch_path(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def spread(df: DataFrame) -> DataFrame:
