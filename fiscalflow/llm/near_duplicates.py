@@ -157,7 +157,7 @@ def near_duplicates(
     dealt = (
         members.join(blocks, "cluster")
         .select("id", "cluster", "n_blocks", block.alias("block"))
-        .join(texts, "id")
+        .join(texts.hint("merge"), "id")  # neither side has a bound that would allow a broadcast
         .select("*", F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1)).alias("other"))
         .select("id", "cluster", "block", "text", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"))
     )
