@@ -41,7 +41,7 @@ def drop_template_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keeps the document with the smallest id of each group of near duplicates, and repeated rows once."""
     gone = near_duplicates(docs).filter(~F.col("kept")).select("doc_id").distinct()
-    rest = docs.select(*COLUMNS, F.xxhash64("text").alias("_text")).join(gone, "doc_id", "left_anti")
+    rest = docs.select(*COLUMNS, F.xxhash64("text").alias("_text")).hint("merge").join(gone, "doc_id", "left_anti")
     return rest.dropDuplicates(["doc_id", "_text"]).select(*COLUMNS)
 
 

@@ -112,7 +112,8 @@ def drop_recurring_lines(
     rows = docs.select(F.col(id_col), F.col(text_col).alias("text"), F.xxhash64(_document(id_col, text_col)).alias("_row"), F.struct(F.lit(0), *carry).alias("_carried"))
     lines = F.split("text", "\n")
     kept = F.array_join(F.filter(lines, lambda _, i: ~F.array_contains("_gone", i)), "\n")
-    return rows.join(per_doc, F.col("_row") == F.col("_doc"), "left").select(
+    # Neither side has a bound that would allow a broadcast.
+    return rows.hint("merge").join(per_doc, F.col("_row") == F.col("_doc"), "left").select(
         id_col, F.when(F.col("_gone").isNull(), F.col("text")).otherwise(kept).alias("text"),
         F.when(F.col("text").isNull(), 0).otherwise(F.size(lines)).cast("long").alias("n_lines"),
         F.when(F.col("_gone").isNull(), 0).otherwise(F.size("_gone")).cast("long").alias("n_dropped"),

@@ -205,13 +205,14 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
         "id", F.shiftright(place, 8).alias("first"), (F.shiftright(place, 8) + place.bitwiseAND(255) - 1 + LENGTH).alias("stop")
     )
     open_ = parsed.filter("not again and place >= 0").groupBy("id").agg(F.collect_list(F.struct("trigger", "place")).alias("phrases"))
-    suffixes = texts.join(open_, "id").mapInPandas(_dictionary_suffixes, "trigger long, id long, first long, bytes binary")
+    # Neither side of the joins with texts has a bound that would allow a broadcast.
+    suffixes = texts.hint("merge").join(open_, "id").mapInPandas(_dictionary_suffixes, "trigger long, id long, first long, bytes binary")
     single = suffixes.repartition("trigger").sortWithinPartitions("trigger").mapInPandas(
         _repeated_suffixes, "id long, first long, stop long"
     )
     span = F.shiftleft("first", _BITS) + F.col("stop") - F.col("first")
     gone = whole.union(single).groupBy("id").agg(F.collect_list(span).alias("gone"))
-    kept = texts.join(gone, "id", "left").mapInPandas(
+    kept = texts.hint("merge").join(gone, "id", "left").mapInPandas(
         _cut, "id long, kept binary, n_bytes long, n_removed long, n_spans long"
     )
     return kept.withColumnRenamed("id", id_col)
