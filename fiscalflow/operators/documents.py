@@ -406,6 +406,27 @@ def replayed_batches(payloads: DataFrame) -> DataFrame:
     return checked.filter("unmatched = 0").select("batch_id", "company_id", "original_batch_id", "payloads")
 
 
+def replay_volume(payloads: DataFrame, replayed: DataFrame) -> DataFrame:
+    """Batches and payload rows per company and month of first arrival, and how many of them are re-sent.
+
+    ``replayed`` names the replaying batches. Copies of a payload row count
+    once; only lengths of payloads are shuffled.
+    """
+    rows = payloads.select("company_id", "batch_id", "seq", "received_at", F.octet_length("payload_b64").alias("bytes"))
+    batches = (
+        rows.groupBy("company_id", "batch_id", "seq").agg(F.min("received_at").alias("at"), F.max("bytes").alias("bytes"))
+        .groupBy("company_id", "batch_id").agg(F.min("at").alias("at"), F.count("*").alias("n"), F.sum("bytes").alias("bytes"))
+        .join(replayed.select("company_id", "batch_id", F.lit(True).alias("_again")), ["company_id", "batch_id"], "left")
+    )
+    again = F.col("_again").isNotNull()
+    out = batches.groupBy("company_id", F.trunc(F.to_date("at"), "month").alias("month")).agg(
+        F.count("*").alias("batches"), F.sum("n").alias("payloads"), F.count_if(again).alias("replayed_batches"),
+        F.sum(F.when(again, F.col("n")).otherwise(0)).alias("replayed_payloads"),
+        F.sum(F.when(again, F.col("bytes")).otherwise(0)).alias("replayed_bytes"),
+    )
+    return out.withColumn("replayed_pct", 100.0 * F.col("replayed_payloads") / F.col("payloads"))
+
+
 def daily_volume(docs: DataFrame) -> DataFrame:
     """Documents and distinct issuers per processing day (UTC), newest first."""
     return (

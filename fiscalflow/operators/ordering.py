@@ -22,8 +22,8 @@ def _sorted_rows(df: DataFrame, order: list[Column]) -> DataFrame:
 
 
 def number_rows(df: DataFrame, order: list[Column], name: str) -> DataFrame:
-    """Number rows 1..n in ``order``; ties take any order among themselves."""
-    return rank_within(df, [], order, name)
+    """Rows with their numbers 1..n in ``order``, sorted by it; ties take any order among themselves."""
+    return rank_within(df, [], order, name).orderBy(name)
 
 
 def rank_within(df: DataFrame, groups: list[str], order: list[Column], name: str) -> DataFrame:

@@ -108,6 +108,12 @@ def replayed_batches(spark: SparkSession, root: str) -> DataFrame:
     return documents.replayed_batches(Tables(spark, root).payloads)
 
 
+def replay_volume(spark: SparkSession, root: str) -> DataFrame:
+    """What re-sent batches amount to per company and month."""
+    payloads = Tables(spark, root).payloads
+    return documents.replay_volume(payloads, documents.replayed_batches(payloads))
+
+
 def daily_volume(spark: SparkSession, root: str) -> DataFrame:
     """Documents and distinct issuers per processing day."""
     return documents.daily_volume(accepted(spark, root))

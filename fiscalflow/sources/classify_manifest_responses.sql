@@ -9,17 +9,18 @@ WITH r AS (
   SELECT *,
     coalesce(json_type(v) = 'OBJECT', false) AS is_obj,
     CASE WHEN json_type(v) = 'OBJECT' THEN v ->> '$.RelatorioBase64' END AS b64,
-    regexp_replace(lower(trim(body, E' \t\n\r')), '\s+', ' ', 'g') AS sentence
-  FROM r
+    plain,
+    lower(trim(plain, E' \t\n\r')) AS sentence
+  FROM (SELECT *, CASE WHEN v IS NULL THEN body WHEN json_type(v) = 'VARCHAR' THEN v ->> '$' END AS plain FROM r)
 ), labelled AS (
   SELECT *,
     CASE WHEN http_status <> 200 THEN 'error'
          WHEN sentence = 'nenhum arquivo xml encontrado'
-              OR (is_obj AND b64 IS NOT NULL AND regexp_replace(b64, '\s', '', 'g') = '') THEN 'empty'
+              OR (is_obj AND (json_type(v, '$.RelatorioBase64') = 'NULL' OR regexp_replace(b64, '\s', '', 'g') = '')) THEN 'empty'
          WHEN is_obj AND b64 IS NOT NULL THEN 'data'
-         WHEN NOT is_obj AND length(body) >= 200 THEN 'data'
+         WHEN length(plain) >= 200 THEN 'data'
          ELSE 'error' END AS label,
-    regexp_replace(CASE WHEN is_obj THEN b64 ELSE body END, '[^A-Za-z0-9+/=]', '', 'g') AS clean
+    regexp_replace(CASE WHEN is_obj THEN b64 ELSE plain END, '[^A-Za-z0-9+/=]', '', 'g') AS clean
   FROM fields
 )
 SELECT response_id, company_id, month, doc_type, label,

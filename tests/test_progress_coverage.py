@@ -104,7 +104,8 @@ def test_blocked_matching_equals_all_pairs(spark):
         if len(n) > 4 and j % 2:
             del n[rnd.randrange(len(n))]
         right.append((j, "".join(n)))
-    right += [(100, "AB"), (101, "ZZZZ QQQQ")]
+    right += [(100, "AB"), (101, "ZZZZ QQQQ"), (102, "EFXGH ABXCD")]
+    left.append((60, "ABCD EFGH"))  # tokens swapped, with a letter more inside each
     ldf = spark.createDataFrame(left, "row_no long, name string")
     rdf = spark.createDataFrame(right, "target_id long, target_name string")
     blocked = {(r.row_no, r.target_id) for r in matching.scored_pairs(ldf, rdf).filter("score >= 90").collect()}
@@ -125,6 +126,23 @@ def test_rank_within_equals_window_rank(spark):
     assert sorted(map(tuple, got)) == sorted(map(tuple, want))
 
 
+def test_numbers_hold_on_many_rows_whatever_the_partition_size(spark):
+    from pyspark.sql import Window
+
+    # "wide" isn't part of the order: a second sort could cut its ranges elsewhere.
+    df = spark.range(1_000_000).selectExpr("id % 3 as g", "(id * 7919) % 1000003 as v", "repeat(cast(id as string), 4) as wide")
+    want = df.withColumn("want", F.row_number().over(Window.partitionBy("g").orderBy("v")))
+    names = ["spark.sql.adaptive.coalescePartitions.parallelismFirst", "spark.sql.adaptive.advisoryPartitionSizeInBytes"]
+    before = {n: spark.conf.get(n, None) for n in names}
+    for size in ("64k", "64m"):
+        spark.conf.set(names[0], "false")
+        spark.conf.set(names[1], size)
+        got = ordering.rank_within(df, ["g"], [F.col("v")], "rank")
+        assert got.join(want.select("v", "want"), "v").filter("rank = want").count() == 1_000_000
+    for n, v in before.items():
+        spark.conf.unset(n) if v is None else spark.conf.set(n, v)
+
+
 def test_rank_gaps_ranks_like_a_window(spark):
     from pyspark.sql import Window
 
