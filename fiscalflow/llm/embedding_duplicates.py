@@ -22,8 +22,8 @@ from fiscalflow.session import ship_by_value, store
 
 SAMPLE = 20_000  # vectors that the rotations are learned from
 #: Tables in all: ROTATIONS * code length / PART. At cosine 0.98 and 64 components,
-#: two vectors agree in none of 24 tables in 4 of 100,000 cases.
-ROTATIONS, PART = 6, 16
+#: two vectors agree in none of 33 tables in 8 of 100,000 cases.
+ROTATIONS, PART = 11, 21
 BLOCK = 2000  # rows of a bucket that are compared with as many others at once
 
 
@@ -55,33 +55,53 @@ def _coder(mean: np.ndarray, turn: np.ndarray):
     return code
 
 
+def _whole_buckets(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Batches of rows sorted by ``bucket``, cut so that no bucket is split."""
+    waiting: list[pd.DataFrame] = []
+    for batch in batches:
+        if len(batch):
+            open_ = batch["bucket"] == batch["bucket"].iloc[-1]
+            if waiting and (not open_.all() or waiting[-1]["bucket"].iloc[-1] != batch["bucket"].iloc[-1]):
+                yield pd.concat([*waiting, batch[~open_]])
+                waiting = []
+            elif not waiting and not open_.all():
+                yield batch[~open_]
+            waiting.append(batch[open_])
+    if waiting:
+        yield pd.concat(waiting)
+
+
 def _comparer(min_cosine: float):
-    def compare(group: pd.DataFrame) -> pd.DataFrame:
-        table, block = int(group["slot"].iloc[0]), group["block"].to_numpy()
-        ids, weight = group["head"].to_numpy(), group["weight"].to_numpy()
-        unit, keys = matrix(group["vector"]), np.array(group["keys"].tolist())
+    def links_of(table: int, ids: np.ndarray, weight: np.ndarray, block: np.ndarray, unit: np.ndarray, keys: np.ndarray):
         across = block.min() < block.max()
-        a = np.flatnonzero(block == block.min())
-        b = np.flatnonzero(block == block.max())
+        a, b = np.flatnonzero(block == block.min()), np.flatnonzero(block == block.max())
         near = unit[a] @ unit[b].T >= min_cosine
-        for t in range(table):  # counted in the first table that they share
-            near &= keys[a, t][:, None] != keys[b, t][None, :]
         if not across:
             np.fill_diagonal(near, False)
-        links = np.zeros(len(ids), np.int64)
+        for t in range(table if near.any() else 0):  # counted in the first table that they share
+            near &= keys[a, t][:, None] != keys[b, t][None, :]
+        links, low = np.zeros(len(ids), np.int64), ids.copy()
         links[a] += near @ weight[b]
         if across:
             links[b] += weight[a] @ near
-        low = ids.copy()  # the smallest id that links within this block lead to
-        while near.any():
-            before = low.copy()
-            top = np.iinfo(np.int64).max
+        while near.any():  # the smallest id that links within this block lead to
+            before, top = low.copy(), np.iinfo(np.int64).max
             low[a] = np.minimum(low[a], np.where(near, low[b], top).min(axis=1))
             low[b] = np.minimum(low[b], np.where(near, low[a][:, None], top).min(axis=0))
             if (low == before).all():
                 break
         found = links > 0
-        return pd.DataFrame({"head": ids[found], "links": links[found], "low": low[found]})
+        return ids[found], links[found], low[found]
+
+    def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for rows in _whole_buckets(batches):
+            unit, keys = matrix(rows["vector"]), np.array(rows["keys"].tolist())
+            bucket, slot, *columns = (rows[c].to_numpy() for c in ("bucket", "slot", "head", "weight", "block"))
+            cuts = [0, *(np.flatnonzero(bucket[1:] != bucket[:-1]) + 1).tolist(), len(rows)]
+            found = [
+                links_of(int(slot[i]), *(c[i:j] for c in columns), unit[i:j], keys[i:j]) for i, j in zip(cuts, cuts[1:])
+            ]
+            yield pd.DataFrame(dict(zip(("head", "links", "low"), map(np.concatenate, zip(*found)))))
 
     return compare
 
@@ -132,7 +152,9 @@ def near_duplicate_embeddings(
         .join(coded, "head")
     )
     found = store(
-        dealt.groupBy("team", "slot", "key", "i", "j").applyInPandas(_comparer(min_cosine), "head long, links long, low long"),
+        dealt.select("slot", "head", "weight", "block", "vector", "keys", F.to_json(F.struct("team", "slot", "key", "i", "j")).alias("bucket"))
+        .repartition("bucket").sortWithinPartitions("bucket")
+        .mapInPandas(_comparer(min_cosine), "head long, links long, low long"),
         "vector-links",
     )
     counts = found.groupBy(F.col("head").alias("_head")).agg(F.sum("links").alias("links"))
