@@ -36,8 +36,13 @@ _IDE = T.StructType(
 )
 
 
-def _inf(extra: list[str]) -> T.StructType:
-    fields = [T.StructField("_Id", T.StringType()), T.StructField("ide", _IDE)]
+def _element(name: str, *inner: str) -> T.StructField:
+    """A text element, or one that holds the next of ``inner``."""
+    return T.StructField(name, T.StructType([_element(*inner)]) if inner else T.StringType())
+
+
+def _inf(extra: list[str], total: T.StructField) -> T.StructType:
+    fields = [T.StructField("_Id", T.StringType()), T.StructField("ide", _IDE), total]
     fields += [T.StructField(p, _PARTY) for p in extra]
     return T.StructType(fields)
 
@@ -57,10 +62,10 @@ _EVENT_WRAPPER = T.StructType([T.StructField("infEvento", _INF_EVENTO)])
 FISCAL_XML_SCHEMA = T.StructType(
     [
         T.StructField("_Id", T.StringType()),
-        T.StructField("NFe", T.StructType([T.StructField("infNFe", _inf(["emit", "dest"]))])),
+        T.StructField("NFe", T.StructType([T.StructField("infNFe", _inf(["emit", "dest"], _element("total", "ICMSTot", "vNF")))])),
         T.StructField(
             "CTe",
-            T.StructType([T.StructField("infCte", _inf(["emit", "dest", "rem", "exped", "receb"]))]),
+            T.StructType([T.StructField("infCte", _inf(["emit", "dest", "rem", "exped", "receb"], _element("vPrest", "vTPrest")))]),
         ),
         T.StructField("evento", _EVENT_WRAPPER),
         T.StructField("eventoNFe", _EVENT_WRAPPER),
@@ -126,6 +131,11 @@ def xml_text(raw: Column) -> Column:
     return F.regexp_replace(text, "^\ufeff", "")
 
 
+def xml_bytes(text: Column) -> Column:
+    """Bytes of XML text in the encoding it declares: ISO-8859-1 or else UTF-8."""
+    return F.when(text.rlike(_LATIN_DECL), F.encode(text, "ISO-8859-1")).otherwise(F.encode(text, "UTF-8"))
+
+
 def root_name(text: Column) -> Column:
     """Local name of the root element (prefix dropped), after any declaration and comments; null if none."""
     name = F.regexp_extract(text, _ROOT, 1)

@@ -118,6 +118,7 @@ def _triage_text(s2: DataFrame, columns: list[str]) -> DataFrame:
         F.when(is_cte, cte.ide.toma3.toma).alias("_toma"),
         F.when(is_cte, cte.ide.toma4.CNPJ).alias("_toma4_cnpj"),
         F.when(is_cte, cte.ide.toma4.CPF).alias("_toma4_cpf"),
+        F.when(is_nfe, nfe.total.ICMSTot.vNF).when(is_cte, cte.vPrest.vTPrest).alias("_total"),
         ev._Id.alias("_ev_id"), F.col("_x._Id").alias("_root_id"), F.coalesce(ev.chNFe, ev.chCTe).alias("_ev_key"),
         ev.tpEvento.alias("_ev_type"), ev.dhEvento.alias("_ev_at"),
     ]
@@ -137,7 +138,7 @@ def _triage_text(s2: DataFrame, columns: list[str]) -> DataFrame:
     s5 = s4.select(
         *keep, "_bad_b64", "_len", "_bad_text", "root", "_corrupt",
         F.regexp_replace(_trimmed(F.col("_id")), "^(?i)(NFe|CTe)", "").alias("_key"),
-        _trimmed(F.col("_dh")).alias("dh_emi"), _trimmed(F.col("_d")).alias("d_emi"),
+        _trimmed(F.col("_dh")).alias("dh_emi"), _trimmed(F.col("_d")).alias("d_emi"), _trimmed(F.col("_total")).alias("value_text"),
         F.coalesce(F.regexp_replace(_trimmed(F.col("_ev_id")), "^ID", ""), _trimmed(F.col("_root_id"))).alias("_event_id"),
         _trimmed(F.col("_ev_key")).alias("_target"), _trimmed(F.col("_ev_type")).alias("_type"),
         F.substring(_trimmed(F.col("_ev_at")), 1, 19).try_cast("timestamp_ntz").alias("_event_at"),
@@ -148,7 +149,7 @@ def _triage_text(s2: DataFrame, columns: list[str]) -> DataFrame:
     )
     parties = list(_PARTY_SOURCES) + ["payer_id"]
     s6 = s5.select(
-        *keep, "_bad_b64", "_len", "_bad_text", "root", "_corrupt", "_key", "dh_emi", "d_emi",
+        *keep, "_bad_b64", "_len", "_bad_text", "root", "_corrupt", "_key", "dh_emi", "d_emi", "value_text",
         "_event_id", "_target", "_type", "_event_at",
         dates.wall_clock(F.col("dh_emi")).alias("issued_at"),
         dates.utc_offset(F.col("dh_emi")).alias("utc_offset"),
@@ -174,7 +175,7 @@ def _triage_text(s2: DataFrame, columns: list[str]) -> DataFrame:
         .when(is_cte & any_invalid, "invalid_party_id")
     )
     s7 = s6.select(
-        *keep, "root", "dh_emi", "d_emi", "issued_at", "utc_offset", *parties,
+        *keep, "root", "dh_emi", "d_emi", "value_text", "issued_at", "utc_offset", *parties,
         reason.alias("reason"),
         (~F.col("_corrupt") & root.isNotNull()).alias("parsed"),
         F.when(is_nfe | (root == "procEventoNFe"), "NFe").when(is_cte | (root == "procEventoCTe"), "CTe").alias("doc_type"),

@@ -223,6 +223,31 @@ def count_cancellations(spark: SparkSession, root: str) -> DataFrame:
     return canc.count_cancellations(files, attached, company_folders(spark, root))
 
 
+def monthly_turnover(spark: SparkSession, root: str) -> DataFrame:
+    """Value of documents per company, month, type and direction, before and after cancellations."""
+    from fiscalflow.operators.turnover import monthly_turnover as turnover
+
+    t, _, attached = _docs_and_cancellations(spark, root)
+    return turnover(documents.accepted_documents(t, extra=["value_text"]), attached)
+
+
+def trace_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Every document from manifest to delivery, with the stage at which it got stuck."""
+    from fiscalflow.operators.tracing import trace_documents as trace
+
+    tables = Tables(spark, root)
+    _, docs, attached = _docs_and_cancellations(spark, root)
+    companies = reg.kept_rows(tables.registry).select("company_id", "folder").distinct()
+    return trace(
+        manifests.clean_manifest(tables.manifest_rows).filter("key_valid").withColumnRenamed("doc_key_clean", "doc_key"),
+        docs,
+        scan_archive(spark, root).filter(F.col("area") == "primary").join(companies, "folder"),
+        merge_ledgers(spark, root),
+        attached.filter(F.col("location") != "orphan"),
+        companies,
+    )
+
+
 # ---- archive, ledger and delivery -----------------------------------------
 
 def scan_archive(spark: SparkSession, root: str) -> DataFrame:
@@ -417,6 +442,21 @@ def scan_journals(spark: SparkSession, root: str) -> DataFrame:
     return scan(Tables(spark, root).journals)
 
 
+def audit_writes(spark: SparkSession, root: str) -> DataFrame:
+    """Files that write journals promise but the archive lacks, holds empty or can't confirm."""
+    from fiscalflow.operators.writes_audit import audit_writes as audit
+
+    t = Tables(spark, root)
+    return audit(t.journals, t.archive_files)
+
+
+def ingest_throughput(spark: SparkSession, root: str) -> DataFrame:
+    """Waiting time, storing time and documents per second of each payload batch."""
+    from fiscalflow.operators.writes_audit import ingest_throughput as throughput
+
+    return throughput(triaged(spark, root), Tables(spark, root).ingest_log)
+
+
 # ---- responses --------------------------------------------------------------
 
 def unpack_batches(spark: SparkSession, root: str) -> DataFrame:
@@ -447,13 +487,52 @@ def classify_manifest_responses(spark: SparkSession, root: str) -> DataFrame:
     return classify(Tables(spark, root).responses)
 
 
+def triaged_singles(spark: SparkSession, root: str) -> DataFrame:
+    """Single-document responses triaged like payloads."""
+    from fiscalflow.operators.recovery import triage_singles
+    from fiscalflow.sources.responses import unpack_singles as unpack
+
+    return triage_singles(unpack(Tables(spark, root).responses))
+
+
 def recover_missing(spark: SparkSession, root: str) -> DataFrame:
     """Valid-missing keys looked up in single-document responses."""
     from fiscalflow.operators.recovery import recover_missing as recover
-    from fiscalflow.sources.responses import unpack_singles as unpack
 
     targets = discrepancy_keys(spark, root).filter(F.col("class") == "missing")
-    return recover(targets, unpack(Tables(spark, root).responses))
+    return recover(targets, triaged_singles(spark, root))
+
+
+def recovery(
+    spark: SparkSession, root: str, archived: DataFrame | None = None, delivered: DataFrame | None = None
+) -> tuple[DataFrame, DataFrame]:
+    """Documents recovered for missing keys, and the state of their scopes with them.
+
+    ``archived`` and ``delivered`` add what earlier runs stored to the landed
+    payloads and the ledger.
+    """
+    from fiscalflow.operators import recovery as rec
+
+    key = reconcile.KEY
+    docs = ingest_documents(spark, root).select(*key)
+    if archived is not None:
+        docs = docs.unionByName(archived.select(*key)).distinct()
+    docs = materialize(docs)
+    ledger = merge_ledgers(spark, root).select(*key)
+    if delivered is not None:
+        ledger = ledger.unionByName(delivered.select(*key))
+    rows = Tables(spark, root).manifest_rows
+    expected, has_manifest = manifests.manifest_keys(rows), manifests.manifest_scopes(rows)
+    gaps = reconcile.discrepancy_keys(registry_scopes(spark, root), reconcile.classify_keys(expected, docs), has_manifest)
+    singles = materialize(triaged_singles(spark, root))
+    outcomes = materialize(rec.recover_missing(gaps.filter(F.col("class") == "missing"), singles))
+    found = materialize(rec.recovered_documents(outcomes, singles, docs))
+    return found, rec.recovery_cycle(outcomes, found, docs, ledger, expected, has_manifest)
+
+
+def recovery_cycle(spark: SparkSession, root: str) -> DataFrame:
+    """Scopes with missing keys before and after recovered documents are ingested and delivered."""
+    return recovery(spark, root)[1]
 
 
 # ---- coverage ---------------------------------------------------------------
@@ -537,6 +616,15 @@ def retry_worklist(spark: SparkSession, root: str) -> DataFrame:
     return worklist(track_pendencies(spark, root), reg.companies(Tables(spark, root).registry))
 
 
+def cycle_forecast(spark: SparkSession, root: str) -> DataFrame:
+    """Requests and time each company needs in the next fetch cycle."""
+    from fiscalflow.operators.progress import cycle_forecast as forecast
+
+    missing = discrepancy_keys(spark, root).filter(F.col("class") == "missing")
+    companies = reg.companies(Tables(spark, root).registry)
+    return forecast(companies, retry_worklist(spark, root), fetch_backlog(spark, root), missing)
+
+
 def latest_fetch_status(spark: SparkSession, root: str) -> DataFrame:
     """Last manifest fetch action per scope."""
     from fiscalflow.operators.progress import latest_fetch_status as latest

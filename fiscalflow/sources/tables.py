@@ -74,6 +74,10 @@ SCHEMAS: dict[str, T.StructType] = {
         ("journal_id", S), ("created_at", TS), ("status", S), ("operations", T.ArrayType(JOURNAL_OPERATION))
     ),
     "run_log": _schema(("log_file", S), ("line_no", L), ("line", S)),
+    "ingest_log": _schema(("log_file", S), ("line_no", L), ("line", S)),
+    "workbooks": _schema(
+        ("workbook_id", L), ("company_id", S), ("month", D), ("doc_type", S), ("received_at", TS), ("content", T.BinaryType())
+    ),
     "run_outcomes": _schema(
         ("outcome_id", L),
         ("run_id", L),
