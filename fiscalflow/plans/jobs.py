@@ -53,6 +53,24 @@ def reconcile_scopes(spark: SparkSession, root: str) -> DataFrame:
     return reconcile.reconcile_scopes(registry_scopes(spark, root), classified, has_manifest)
 
 
+# The fourth of each month, when the month before is no longer polled.
+CLOSING_DATES = [date(2025 + m // 12, m % 12 + 1, 4) for m in range(1, 13)]
+
+
+def reconciliation_history(spark: SparkSession, root: str, as_of: list[date] = CLOSING_DATES) -> DataFrame:
+    """Every scope's reconciliation at each month's close, with the missing keys that came and went."""
+    from fiscalflow.operators.history import reconciliation_history as history
+
+    return history(registry_scopes(spark, root), Tables(spark, root).manifest_rows, accepted(spark, root), as_of)
+
+
+def load_manifests(spark: SparkSession, root: str) -> DataFrame:
+    """Expected documents of all landed manifest workbooks."""
+    from fiscalflow.sources.workbooks import load_manifests as load
+
+    return load(Tables(spark, root).workbooks)
+
+
 def discrepancy_keys(spark: SparkSession, root: str) -> DataFrame:
     """Every missing, ignored and extra key of validated scopes."""
     classified, has_manifest = _classified(spark, root)
@@ -691,6 +709,24 @@ def match_report(spark: SparkSession, root: str) -> DataFrame:
 
 def monthly_summary(spark: SparkSession, root: str) -> DataFrame:
     """Per company and month: one summary block of every result."""
+    return _monthly_summary(spark, root)[0]
+
+
+def processing_report(spark: SparkSession, root: str) -> DataFrame:
+    """Per company and month: role, error, recovery and ledger repair figures, with a text block."""
+    from fiscalflow.operators.recovery import recover_missing as recover
+    from fiscalflow.operators.summary import processing_report as report
+
+    summary, t, gaps = _monthly_summary(spark, root)
+    rows = Tables(spark, root).manifest_rows
+    recovered = recover(gaps.filter(F.col("class") == "missing"), triaged_singles(spark, root))
+    return report(
+        summary, manifests.manifest_scopes(rows), manifests.count_by_role(rows), t, recovered, resync_ledger(spark, root)
+    )
+
+
+def _monthly_summary(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The summary, and the triage and discrepant keys it was made from."""
     from fiscalflow.operators import delivery
     from fiscalflow.operators.audit import count_archive as count
     from fiscalflow.operators.summary import monthly_summary as summary
@@ -701,12 +737,12 @@ def monthly_summary(spark: SparkSession, root: str) -> DataFrame:
     classified = materialize(reconcile.classify_keys(manifests.manifest_keys(rows), docs))
     scopes = registry_scopes(spark, root)
     rec = reconcile.reconcile_scopes(scopes, classified, manifests.manifest_scopes(rows))
-    samples = reconcile.sample_discrepancies(
-        reconcile.discrepancy_keys(scopes, classified, manifests.manifest_scopes(rows))
-    )
+    gaps = reconcile.discrepancy_keys(scopes, classified, manifests.manifest_scopes(rows))
+    samples = reconcile.sample_discrepancies(gaps)
     delivered = delivery.deliver_documents(docs, merge_ledgers(spark, root))
-    return summary(rec, count(scan_archive(spark, root)), attached.filter(F.col("location") != "orphan"),
+    made = summary(rec, count(scan_archive(spark, root)), attached.filter(F.col("location") != "orphan"),
                    delivered, company_folders(spark, root), samples)
+    return made, t, gaps
 
 
 def company_month_overview(spark: SparkSession, root: str) -> DataFrame:
