@@ -255,9 +255,10 @@ def ingest_documents(triaged: DataFrame) -> DataFrame:
 
 
 def quarantine(triaged: DataFrame) -> DataFrame:
-    """Rejected payloads with the reason, for the quarantine table."""
+    """Rejected payloads with the reason, for the quarantine table; their text too if the triage carries it."""
+    carried = [c for c in triaged.columns if c == "payload_b64"]
     return triaged.filter(F.col("outcome").isin("parse_error", "info_error")).select(
-        "company_id", "batch_id", "seq", "received_at", "outcome", "reason", "payload_b64"
+        "company_id", "batch_id", "seq", "received_at", "outcome", "reason", *carried
     )
 
 

@@ -13,15 +13,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fiscalflow.operators import documents, manifests, reconcile
-from fiscalflow.session import materialize, spread
+from fiscalflow.session import materialize, reporting_period, spread
 from fiscalflow.sources import registry as reg
 from fiscalflow.sources.tables import Tables
 
-# Reporting period of the scope grid: the months every registered company
-# is reconciled and analysed for.
-FIRST_MONTH = date(2025, 1, 1)
-LAST_MONTH = date(2025, 12, 1)
-
 
 def triaged(spark: SparkSession, root: str, reuse: bool = False) -> DataFrame:
     """Triage of all payloads; materialised once when several branches read it."""
@@ -37,7 +32,7 @@ def accepted(spark: SparkSession, root: str) -> DataFrame:
 def registry_scopes(spark: SparkSession, root: str) -> DataFrame:
     """Valid registry companies × reporting months × document types."""
     comps = reg.companies(Tables(spark, root).registry).select("company_id")
-    return reg.scopes(comps, FIRST_MONTH, LAST_MONTH)
+    return reg.scopes(comps, *reporting_period(spark))
 
 
 def _classified(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
@@ -53,15 +48,20 @@ def reconcile_scopes(spark: SparkSession, root: str) -> DataFrame:
     return reconcile.reconcile_scopes(registry_scopes(spark, root), classified, has_manifest)
 
 
-# The fourth of each month, when the month before is no longer polled.
-CLOSING_DATES = [date(2025 + m // 12, m % 12 + 1, 4) for m in range(1, 13)]
+def closing_dates(first: date, last: date) -> list[date]:
+    """The fourth of each following month, when a month is no longer polled."""
+    months = range(first.year * 12 + first.month, last.year * 12 + last.month + 1)
+    return [date(m // 12, m % 12 + 1, 4) for m in months]
 
 
-def reconciliation_history(spark: SparkSession, root: str, as_of: list[date] = CLOSING_DATES) -> DataFrame:
+def reconciliation_history(spark: SparkSession, root: str, as_of: list[date] | None = None) -> DataFrame:
     """Every scope's reconciliation at each month's close, with the missing keys that came and went."""
     from fiscalflow.operators.history import reconciliation_history as history
 
-    return history(registry_scopes(spark, root), Tables(spark, root).manifest_rows, accepted(spark, root), as_of)
+    return history(
+        registry_scopes(spark, root), Tables(spark, root).manifest_rows, accepted(spark, root),
+        as_of or closing_dates(*reporting_period(spark)),
+    )
 
 
 def load_manifests(spark: SparkSession, root: str) -> DataFrame:
@@ -415,7 +415,7 @@ def backfill_days(spark: SparkSession, root: str) -> DataFrame:
 
     t = Tables(spark, root)
     cleaned = manifests.clean_rows(manifests.latest_manifests(t.manifest_rows, keep_all_columns=True))
-    days = spark.range(1).select(F.explode(last_days(FIRST_MONTH, LAST_MONTH)).alias("day"))
+    days = spark.range(1).select(F.explode(last_days(*reporting_period(spark))).alias("day"))
     return backfill(cleaned, file_stems(t.archive_files), company_folders(spark, root), days)
 
 
@@ -560,7 +560,7 @@ def coverage_scopes(spark: SparkSession, root: str, docs: DataFrame) -> DataFram
     comps = reg.companies(Tables(spark, root).registry).select("company_id").unionByName(
         docs.select("company_id")
     ).distinct()
-    return reg.scopes(comps, FIRST_MONTH, LAST_MONTH)
+    return reg.scopes(comps, *reporting_period(spark))
 
 
 def daily_index(spark: SparkSession, root: str) -> DataFrame:

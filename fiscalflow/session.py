@@ -10,6 +10,7 @@ from __future__ import annotations
 import re
 import tempfile
 import uuid
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -94,16 +95,31 @@ def store(df: DataFrame, label: str) -> DataFrame:
 
 
 def spread(df: DataFrame) -> DataFrame:
-    """Give CPU-heavy per-row work at least one partition per core.
+    """Deal rows evenly over as many partitions as ``spark.fiscalflow.parsePartitions`` names.
 
-    Large inputs already arrive in many file splits and are left untouched
-    (no shuffle); a small landed file that yields fewer splits than cores is
-    spread round-robin so parsing does not run on a single core.
+    Set it where payloads land in few large files, which few tasks would
+    parse. Without the setting rows stay where they were read.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+    n = df.sparkSession.conf.get("spark.fiscalflow.parsePartitions", None)
+    return df.repartition(int(n)) if n else df
+
+
+def reporting_period(spark: SparkSession) -> tuple[date, date]:
+    """First and last month that companies are reconciled and analysed for.
+
+    ``spark.fiscalflow.firstMonth`` and ``spark.fiscalflow.lastMonth`` name
+    them as ``yyyy-MM``; the default is the year 2025.
+    """
+    first = spark.conf.get("spark.fiscalflow.firstMonth", "2025-01")
+    last = spark.conf.get("spark.fiscalflow.lastMonth", "2025-12")
+    return date.fromisoformat(f"{first}-01"), date.fromisoformat(f"{last}-01")
+
+
+def require_utc(spark: SparkSession) -> None:
+    """Raise unless the session's time zone is UTC: jobs take days and months of UTC instants."""
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    if zone not in ("UTC", "Etc/UTC", "GMT", "Etc/GMT", "Z", "+00:00"):
+        raise RuntimeError(f"spark.sql.session.timeZone is {zone}; set it to UTC")
 
 
 def ship_by_value(module_name: str) -> None:

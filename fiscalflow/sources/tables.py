@@ -12,6 +12,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from fiscalflow.session import require_utc
+
 S, L, I, D, TS, DB, BOOL = (
     T.StringType(),
     T.LongType(),
@@ -115,6 +117,7 @@ class Tables:
     """Lazy access to the landed tables under one data root."""
 
     def __init__(self, spark: SparkSession, root: str):
+        require_utc(spark)
         self.spark = spark
         self.root = root
 

@@ -20,7 +20,7 @@ def spark():
     s = build_session(
         "local[4]",
         app_name="fiscalflow-tests",
-        **{"spark.sql.shuffle.partitions": "4", "spark.driver.memory": "4g"},
+        **{"spark.sql.shuffle.partitions": "4", "spark.driver.memory": "4g", "spark.fiscalflow.parsePartitions": "4"},
     )
     s.sparkContext.setLogLevel("ERROR")
     if not s.sparkContext.getCheckpointDir():
