@@ -123,11 +123,12 @@ def base64_bytes(text: Column) -> Column:
 def xml_text(raw: Column) -> Column:
     """Text of XML bytes: ISO-8859-1 when declared, else UTF-8 (null if invalid).
 
-    A leading byte-order mark is removed.
+    A leading byte-order mark is removed. The declaration is looked for in the
+    first 1000 bytes.
     """
-    latin = F.decode(raw, "ISO-8859-1")
+    head = F.decode(F.substring(raw, 1, 1000), "ISO-8859-1")
     utf8 = F.try_validate_utf8(raw.cast("string"))
-    text = F.when(latin.rlike(_LATIN_DECL), latin).otherwise(utf8)
+    text = F.when(head.rlike(_LATIN_DECL), F.decode(raw, "ISO-8859-1")).otherwise(utf8)
     return F.regexp_replace(text, "^\ufeff", "")
 
 

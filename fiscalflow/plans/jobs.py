@@ -573,7 +573,8 @@ def daily_index(spark: SparkSession, root: str) -> DataFrame:
 def _coverage(spark: SparkSession, root: str):
     from fiscalflow.operators import coverage as cov
 
-    docs = materialize(ingest_documents(spark, root))
+    day = F.to_date("issued_at").alias("issued_at")
+    docs = materialize(ingest_documents(spark, root).select("company_id", "month", "doc_type", day).distinct())
     c = cov.coverage(coverage_scopes(spark, root, docs), docs)
     return c, cov.find_gaps(c, docs)
 
