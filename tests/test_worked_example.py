@@ -3,7 +3,7 @@
 Company A sells to B (document SALE) and buys from B (document PURCHASE) early
 in August. It reports both in one batch, with a correction and a cancellation
 of the sale and a damaged payload, and resends the sale in September. B reports
-the sale in October. All ids and documents are made up for the test.
+the sale in October, and a cancellation of a document that never came. All ids and documents are made up for the test.
 """
 
 from datetime import date, datetime
@@ -33,6 +33,7 @@ def root(spark):
         (A, "b2", 0, again, sale),
         (A, "b2", 1, again, b64(nfe("", "2025-08-02T10:00:00-03:00", A, B, with_id=False))),
         (B, "b3", 0, late, sale),
+        (B, "b3", 1, late, b64(event(key("2508", B, n=9), "waiting", "110111", at))),
     ]
     return made_up_root(spark, registry=[(1, A, "EMPRESA A"), (2, B, "EMPRESA B")], payloads=payloads + payloads[:2])
 
@@ -57,7 +58,7 @@ def test_daily_volume_counts_first_arrivals(spark, root):
 
 def test_events_get_the_direction_of_their_model(spark, root):
     got = {(r.event_id, r.hint) for r in jobs.hint_event_direction(spark, root).collect()}
-    assert got == {("correction", "Saída"), ("cancellation", "Saída")}
+    assert got == {("correction", "Saída"), ("cancellation", "Saída"), ("waiting", "Saída")}
 
 
 def test_pages_list_documents_by_role(spark, root):
@@ -95,6 +96,16 @@ def test_batches_report_what_became_of_their_payloads(spark, root):
     assert got == {"b1": (3, 1, 0, 1, 1, 2, 0), "b2": (1, 0, 1, 0, 0, 0, 0), "b3": (1, 0, 0, 0, 0, 1, 0)}
 
 
+def test_cancellations_are_collected_by_role(spark, root):
+    assert rows(jobs.select_cancellations(spark, root)) == {(A, "cancellation", "Emitente", "NFe", "110111", AUG)}
+
+
+def test_overview_of_a_month(spark, root):
+    names = ["nfe_delivered", "cancellations_filed", "cancellations_waiting", "nfe_days_without_data", "visits"]
+    august = jobs.company_month_overview(spark, root).filter("month = '2025-08-01'").collect()
+    assert {r.company_id: tuple(r[n] for n in names) for r in august} == {A: (2, 1, 0, 29, 0), B: (1, 0, 1, 30, 0)}
+
+
 def test_period_and_time_zone_follow_the_session(spark, root):
     spark.conf.set("spark.fiscalflow.firstMonth", "2024-12")
     spark.conf.set("spark.fiscalflow.lastMonth", "2025-01")
