@@ -32,8 +32,14 @@ def _document(id_col: str, text_col: str) -> Column:
     return F.struct(F.col(id_col).alias("id"), F.xxhash64(id_col, text_col).alias("text_hash"))
 
 
-def _parsed_lines(docs: DataFrame, id_col: str, text_col: str, depth: int, min_tokens: int) -> DataFrame:
-    """``doc``, ``line_no``, ``leaf`` and ``tokens`` (hashes at up to PLACES places) of each line."""
+def _parsed_lines(
+    docs: DataFrame, id_col: str, text_col: str, depth: int, similarity: float, min_tokens: int
+) -> DataFrame:
+    """``doc``, ``line_no``, ``leaf``, ``form`` and ``tokens`` (hashes at up to PLACES places) of each line.
+
+    Lines of one form are alike at all compared places. A line with too many
+    numbers for a template has no leaf and no tokens; its form is its exact text.
+    """
     lines = docs.select(_document(id_col, text_col).alias("doc"), F.posexplode(F.split(text_col, "\n")).alias("line_no", "line"))
     split = F.filter(F.split("line", _SPACE), lambda t: t != "")
     lines = lines.select("doc", "line_no", split.alias("t")).select("*", F.size("t").alias("n")).filter(F.col("n") >= min_tokens)
@@ -42,30 +48,34 @@ def _parsed_lines(docs: DataFrame, id_col: str, text_col: str, depth: int, min_t
         F.transform(F.sequence(F.lit(0), F.lit(PLACES - 1)), lambda i: F.round(i * step).cast("int"))
     )
     leading = F.transform(F.sequence(F.lit(0), F.lit(depth - 1)), lambda i: _token(F.col("t"), i))
-    return lines.select(
-        "doc", "line_no", F.xxhash64("n", leading).alias("leaf"),
+    lines = lines.select(
+        "doc", "line_no", "t", F.xxhash64("n", leading).alias("leaf"),
         F.transform(places, lambda i: _token(F.col("t"), i)).alias("tokens"),
     )
+    worded = F.size(F.filter("tokens", lambda t: t != 0)) >= similarity * F.size("tokens")
+    return lines.select(
+        "doc", "line_no", F.when(worded, F.col("leaf")).alias("leaf"),
+        F.when(worded, F.xxhash64("leaf", "tokens")).otherwise(F.xxhash64("t")).alias("form"),
+        F.when(worded, F.col("tokens")).alias("tokens"),
+    )
 
 
 def recurring_lines(
     docs: DataFrame, id_col: str, text_col: str, min_docs: int, depth: int, similarity: float, min_tokens: int
 ) -> DataFrame:
     """``doc`` and ``line_no`` of every line to remove."""
-    lines = store(
-        _parsed_lines(docs, id_col, text_col, depth, min_tokens).withColumn("form", F.xxhash64("leaf", "tokens")), "lines"
-    )
-    # Lines alike at all compared places are one form; a document counts once for each.
+    lines = store(_parsed_lines(docs, id_col, text_col, depth, similarity, min_tokens), "lines")
+    # A document counts once for each form.
     forms = store(
         lines.groupBy("leaf", "form", "doc").agg(F.first("tokens").alias("tokens"))
         .groupBy("leaf", "form").agg(F.count("*").alias("docs"), F.min("doc").alias("first"), F.first("tokens").alias("tokens")),
         "line-forms",
     )
     # A leaf needs several forms to have variable tokens, and enough documents for a template.
-    mixed = forms.groupBy("leaf").agg(F.count("*").alias("forms"), F.sum("docs").alias("all")).filter(
+    mixed = forms.filter("leaf is not null").groupBy("leaf").agg(F.count("*").alias("forms"), F.sum("docs").alias("all")).filter(
         (F.col("forms") > 1) & (F.col("all") >= min_docs)
     )
-    spread = forms.join(mixed.select("leaf"), "leaf").select("leaf", "form", "docs", F.posexplode("tokens").alias("place", "token"))
+    spread = forms.join(mixed.select("leaf"), "leaf").select("leaf", "form", "docs", F.posexplode("tokens").alias("place", "token")).filter("token != 0")
     fixed = spread.groupBy("leaf", "place", "token").agg(F.sum("docs").alias("support")).filter(F.col("support") >= min_docs)
     templates = (
         spread.join(fixed, ["leaf", "place", "token"])
@@ -73,7 +83,7 @@ def recurring_lines(
         .agg(F.count("*").alias("n_fixed"), F.array_sort(F.collect_list(F.struct("place", "token"))).alias("kept"))
         .select("form", "n_fixed", F.xxhash64("leaf", "kept").alias("template"))
     )
-    alike = F.col("n_fixed") >= similarity * F.size("tokens")
+    alike = F.col("n_fixed") >= similarity * F.size("tokens")  # numbers are never fixed
     named = store(
         forms.join(templates, "form", "left").select(
             "form", "docs", "first", F.when(alike, F.col("template")).otherwise(F.col("form")).alias("template")
@@ -101,7 +111,8 @@ def drop_recurring_lines(
 
     A template recurs if at least ``min_docs`` documents have it; all but the
     smallest id's lose its lines. Templates keep at least ``similarity`` of
-    their tokens fixed. Lines of fewer than ``min_tokens`` tokens always stay.
+    their tokens fixed, and tokens with digits never are; lines with too many
+    of those, such as rows of numbers, recur by their exact text only. Lines of fewer than ``min_tokens`` tokens always stay.
     A null text stays null and has no lines. Rows equal in id and text are one
     document and keep or lose the same lines; ids may be null. The columns in
     ``carry`` follow unchanged; others aren't read.

@@ -64,6 +64,13 @@ def test_template_lines_go_from_all_but_the_first_document(spark, odd_docs, no_d
     assert line_dedup.drop_recurring_lines(no_docs).count() == 0
 
 
+def test_rows_of_numbers_are_compared_by_their_text(spark):
+    rows = [(i, f"{i} {i * 7} {i + 40}\n12 40 55\nroom {i} {i + 1}") for i in range(8)]
+    out = line_dedup.drop_recurring_lines(spark.createDataFrame(rows, "doc_id long, text string"))
+    got = {r.doc_id: r.text for r in out.collect()}
+    assert got == {i: t if i == 0 else t.replace("12 40 55\n", "") for i, t in rows}
+
+
 def test_mix_meets_targets(spark, odd_docs, no_docs):
     rows = [(i, ["a", "b", None][min(2, i % 40)], "w " * (i % 50 + 1)) for i in range(6000)]
     docs = spark.createDataFrame(rows, "doc_id long, source string, text string")
