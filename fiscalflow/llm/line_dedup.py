@@ -2,10 +2,12 @@
 
 Lines are parsed as log lines are: through a tree of fixed depth whose levels
 are the number of tokens and the leading tokens, with tokens that hold digits
-taken as variable. Among the lines of a leaf, a token that few of them share
-at its place is variable too. What remains is the line's template. The first
-document with a template keeps its lines; later ones lose them. All steps are
-built-in functions.
+taken as variable. The tokens of a line that most lines of its leaf share at
+their places are its core, as many as a template needs. Among the lines with
+the same core, another token is fixed if a good share of them have it, however
+many they are, and variable otherwise. Core and fixed tokens are the line's
+template. The first document with a template keeps its lines; later ones lose
+them. All steps are built-in functions.
 """
 
 from __future__ import annotations
@@ -20,6 +22,8 @@ from fiscalflow.session import store
 _SPACE = r"[\x20\x09-\x0D]+"
 #: Tokens compared of each line: all, or as many at even distances in a longer one.
 PLACES = 16
+#: Share of the lines with the same core from which on a further token is fixed.
+FIXED_SHARE = 0.1
 
 
 def _token(tokens: Column, place: Column) -> Column:
@@ -75,25 +79,41 @@ def recurring_lines(
     mixed = forms.filter("leaf is not null").groupBy("leaf").agg(F.count("*").alias("forms"), F.sum("docs").alias("all")).filter(
         (F.col("forms") > 1) & (F.col("all") >= min_docs)
     )
-    spread = forms.join(mixed.select("leaf"), "leaf").select("leaf", "form", "docs", F.posexplode("tokens").alias("place", "token")).filter("token != 0")
-    fixed = spread.groupBy("leaf", "place", "token").agg(F.sum("docs").alias("support")).filter(F.col("support") >= min_docs)
-    templates = (
-        spread.join(fixed, ["leaf", "place", "token"])
-        .groupBy("leaf", "form")  # at most PLACES rows each
-        .agg(F.count("*").alias("n_fixed"), F.array_sort(F.collect_list(F.struct("place", "token"))).alias("kept"))
-        .select("form", "n_fixed", F.xxhash64("leaf", "kept").alias("template"))
+    need = F.ceil(similarity * F.size("tokens")).cast("int")  # numbers are never fixed
+    spread = forms.join(mixed.select("leaf"), "leaf").select(
+        "leaf", "form", need.alias("need"), "docs", F.posexplode("tokens").alias("place", "token")
+    ).filter("token != 0")
+    # A token of fewer documents can't be part of a recurring template.
+    common = spread.groupBy("leaf", "place", "token").agg(F.sum("docs").alias("support")).filter(F.col("support") >= min_docs)
+    ranked = (
+        spread.join(common, ["leaf", "place", "token"])
+        .groupBy("leaf", "form", "need")  # at most PLACES rows each
+        .agg(F.array_sort(F.collect_list(F.struct((-F.col("support")).alias("rank"), "place", "token"))).alias("shared"))
+        .filter(F.size("shared") >= F.col("need"))
+        .select(
+            "form", F.xxhash64("leaf", F.slice("shared", F.lit(1), F.col("need"))).alias("core"),
+            F.slice("shared", F.col("need") + 1, F.lit(PLACES)).alias("others"),
+        )
     )
-    alike = F.col("n_fixed") >= similarity * F.size("tokens")  # numbers are never fixed
-    named = store(
-        forms.join(templates, "form", "left").select(
-            "form", "docs", "first", F.when(alike, F.col("template")).otherwise(F.col("form")).alias("template")
-        ),
-        "line-templates",
+    cored = store(forms.select("form", "docs", "first").join(ranked, "form", "left"), "line-cores")
+    cores = cored.filter("core is not null").groupBy("core").agg(F.sum("docs").alias("in_docs")).filter(F.col("in_docs") >= min_docs)
+    fixed = (
+        cored.select("core", "docs", F.explode("others").alias("other"))
+        .groupBy("core", "other").agg(F.sum("docs").alias("support")).filter(F.col("support") >= min_docs)
+        .join(cores, "core").filter(F.col("support") >= FIXED_SHARE * F.col("in_docs"))
+        .groupBy("core").agg(F.collect_list("other").alias("fixed"))  # at most PLACES / FIXED_SHARE
     )
-    recurring = named.groupBy("template").agg(F.sum("docs").alias("in_docs"), F.min("first").alias("keeper")).filter(
-        F.col("in_docs") >= min_docs
+    exact = cored.filter("core is null").select("form", "docs", "first", "core", F.col("form").alias("template"))
+    named = cored.join(cores.join(fixed, "core", "left").select("core", "fixed"), "core").select(
+        "form", "docs", "first", "core", F.xxhash64("core", F.array_intersect("others", "fixed")).alias("template")
     )
-    gone = named.join(recurring, "template").select("form", "keeper")
+    named = store(named.union(exact), "line-templates")
+    # What is too rare for a template of its own belongs to that of its core, which does recur.
+    templates = named.groupBy("template", "core").agg(F.sum("docs").alias("in_docs"), F.min("first").alias("first")).select(
+        "template", "first", F.when(F.col("in_docs") >= min_docs, F.col("template")).otherwise(F.col("core")).alias("group")
+    ).filter("group is not null")
+    keepers = templates.groupBy("group").agg(F.min("first").alias("keeper"))
+    gone = named.join(templates.select("template", "group").join(keepers, "group"), "template").select("form", "keeper")
     return lines.join(gone, "form").filter(~F.col("doc").eqNullSafe(F.col("keeper"))).select("doc", "line_no")
 
 

@@ -1,6 +1,7 @@
 """Operators on documents against brute force, and on odd and empty tables."""
 
 import os
+import random
 import re
 from collections import Counter, defaultdict
 
@@ -64,6 +65,16 @@ def test_template_lines_go_from_all_but_the_first_document(spark, odd_docs, no_d
     assert line_dedup.drop_recurring_lines(no_docs).count() == 0
 
 
+def test_templates_with_two_variable_words_at_any_size(spark, words):
+    rnd = random.Random(8)
+    names, cities = ([f"{kind}{''.join(rnd.choices('abcdefgh', k=6))}" for _ in range(200)] for kind in "nc")
+    for n in (100, 1000, 10_000):
+        rows = [(i, f"Posted by {rnd.choice(names)} from the city of {rnd.choice(cities)}") for i in range(n)]
+        rows += [(n + i, f"Posted by nobody below a {w} beam tonight") for i, w in enumerate(["long", "short"] * 5)]
+        out = line_dedup.drop_recurring_lines(spark.createDataFrame(rows, "doc_id long, text string"))
+        assert sorted(r.doc_id for r in out.filter("n_dropped = 0").collect()) == [0, n, n + 1]
+
+
 def test_rows_of_numbers_are_compared_by_their_text(spark):
     rows = [(i, f"{i} {i * 7} {i + 40}\n12 40 55\nroom {i} {i + 1}") for i in range(8)]
     out = line_dedup.drop_recurring_lines(spark.createDataFrame(rows, "doc_id long, text string"))
