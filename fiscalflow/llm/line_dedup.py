@@ -41,22 +41,24 @@ def _parsed_lines(
 ) -> DataFrame:
     """``doc``, ``line_no``, ``leaf``, ``form`` and ``tokens`` (hashes at up to PLACES places) of each line.
 
-    Lines of one form are alike at all compared places. A line with too many
-    numbers for a template has no leaf and no tokens; its form is its exact text.
+    Lines of one form are alike at all compared places. A line too short
+    or with too many numbers for a template has no leaf and no tokens; its form
+    is its exact text.
     """
     lines = docs.select(_document(id_col, text_col).alias("doc"), F.posexplode(F.split(text_col, "\n")).alias("line_no", "line"))
     split = F.filter(F.split("line", _SPACE), lambda t: t != "")
-    lines = lines.select("doc", "line_no", split.alias("t")).select("*", F.size("t").alias("n")).filter(F.col("n") >= min_tokens)
+    lines = lines.select("doc", "line_no", split.alias("t")).select("*", F.size("t").alias("n"))
+    lines = lines.filter((F.col("n") >= min_tokens) | F.exists("t", lambda t: t.rlike(r"\p{L}")))
     step = (F.col("n") - 1) / F.lit(PLACES - 1)
     places = F.when(F.col("n") <= PLACES, F.sequence(F.lit(0), F.col("n") - 1)).otherwise(
         F.transform(F.sequence(F.lit(0), F.lit(PLACES - 1)), lambda i: F.round(i * step).cast("int"))
     )
     leading = F.transform(F.sequence(F.lit(0), F.lit(depth - 1)), lambda i: _token(F.col("t"), i))
     lines = lines.select(
-        "doc", "line_no", "t", F.xxhash64("n", leading).alias("leaf"),
+        "doc", "line_no", "t", "n", F.xxhash64("n", leading).alias("leaf"),
         F.transform(places, lambda i: _token(F.col("t"), i)).alias("tokens"),
     )
-    worded = F.size(F.filter("tokens", lambda t: t != 0)) >= similarity * F.size("tokens")
+    worded = (F.col("n") >= min_tokens) & (F.size(F.filter("tokens", lambda t: t != 0)) >= similarity * F.size("tokens"))
     return lines.select(
         "doc", "line_no", F.when(worded, F.col("leaf")).alias("leaf"),
         F.when(worded, F.xxhash64("leaf", "tokens")).otherwise(F.xxhash64("t")).alias("form"),
@@ -132,7 +134,8 @@ def drop_recurring_lines(
     A template recurs if at least ``min_docs`` documents have it; all but the
     smallest id's lose its lines. Templates keep at least ``similarity`` of
     their tokens fixed, and tokens with digits never are; lines with too many
-    of those, such as rows of numbers, recur by their exact text only. Lines of fewer than ``min_tokens`` tokens always stay.
+    of those, such as rows of numbers, recur by their exact text only. So do
+    lines of fewer than ``min_tokens`` tokens; those without letters always stay.
     A null text stays null and has no lines. Rows equal in id and text are one
     document and keep or lose the same lines; ids may be null. The columns in
     ``carry`` follow unchanged; others aren't read.

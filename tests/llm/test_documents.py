@@ -75,6 +75,13 @@ def test_templates_with_two_variable_words_at_any_size(spark, words):
         assert sorted(r.doc_id for r in out.filter("n_dropped = 0").collect()) == [0, n, n + 1]
 
 
+def test_short_lines_with_letters_are_compared_by_their_text(spark):
+    rows = [(i, f"Advertisement\nRead more\n}}\n12\n\nRead {'abcdefgh'[i]}") for i in range(8)]
+    out = line_dedup.drop_recurring_lines(spark.createDataFrame(rows, "doc_id long, text string"))
+    got = {r.doc_id: r.text for r in out.collect()}
+    assert got == {i: t if i == 0 else t.split("\n", 2)[2] for i, t in rows}
+
+
 def test_rows_of_numbers_are_compared_by_their_text(spark):
     rows = [(i, f"{i} {i * 7} {i + 40}\n12 40 55\nroom {i} {i + 1}") for i in range(8)]
     out = line_dedup.drop_recurring_lines(spark.createDataFrame(rows, "doc_id long, text string"))
