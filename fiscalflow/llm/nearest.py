@@ -3,7 +3,8 @@
 Each curve runs through a random three-dimensional projection of the vectors,
 shifted at random. Spark sorts the rows along every curve into ranges of
 even size. A query looks at the ranges around its own on each curve; what the
-curves find is merged and ranked by the original vectors.
+curves find is merged and ranked by the original vectors. Equal vectors lie on
+the curves as one, with the smallest of their ids, as no others can be ranked.
 
 ``share`` is the part of a curve that a query looks at, whatever the number
 of rows. Vectors that lie in groups need little of it. Those spread evenly in
@@ -49,6 +50,22 @@ def hilbert_keys(cells: np.ndarray, bits: int) -> np.ndarray:
     return key
 
 
+def _copies_merged(most: int):
+    """Equal vectors of a batch as one row with the smallest ids, up to ``most``."""
+
+    def merge(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            batch, rows = batch.sort_values("id"), {}
+            for key, asks, copy, vector in zip(batch["id"], batch["asks"], batch["copy"], batch["vector"]):
+                row = rows.setdefault(copy, [copy, False, vector, []])
+                row[1] |= asks
+                if len(row[3]) < most and row[3][-1:] != [key]:
+                    row[3].append(key)
+            yield pd.DataFrame(list(rows.values()), columns=["copy", "asks", "vector", "ids"])
+
+    return merge
+
+
 def _along_curves(length: int, curves: int):
     rng = np.random.default_rng(11)
     turns, shifts = rng.normal(size=(curves, length, _AXES)), rng.uniform(0, 1, (curves, _AXES))
@@ -63,35 +80,44 @@ def _along_curves(length: int, curves: int):
     return place
 
 
-def _pack(group: pd.DataFrame) -> pd.DataFrame:
-    """A range as one row: ids and vectors of all its rows and of its queries."""
-    vectors = np.array(group["vector"].tolist(), np.float64)
-    ask = group["asks"].to_numpy(bool)
-    ids = group["id"].to_numpy(np.int64)
-    packed = [ids.tobytes(), vectors.tobytes(), ids[ask].tobytes(), vectors[ask].tobytes()]
-    return pd.DataFrame([[int(group["curve"].iloc[0]), int(group["part"].iloc[0]), *packed]])
+def _packer(most: int):
+    def pack(group: pd.DataFrame) -> pd.DataFrame:
+        """A range as one row: ids (after their number) and vectors of all its rows, and its queries."""
+        vectors = np.array(group["vector"].tolist(), np.float64)
+        ask = group["asks"].to_numpy(bool)
+        ids = np.zeros((len(group), most + 1), np.int64)
+        for row, found in zip(ids, group["ids"]):
+            row[0], row[1 : len(found) + 1] = len(found), found
+        packed = [ids.tobytes(), vectors.tobytes(), group["copy"].to_numpy(np.int64)[ask].tobytes(), vectors[ask].tobytes()]
+        return pd.DataFrame([[int(group["curve"].iloc[0]), int(group["part"].iloc[0]), *packed]])
 
+    return pack
 
-def _searcher(k: int, length: int):
+
+def _searcher(most: int, length: int):
     def unit_rows(data: bytes) -> np.ndarray:
         return matrix(pd.Series(list(np.frombuffer(data).reshape(-1, length))))
 
     def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for row in batch.itertuples():
-                asking, queries = np.frombuffer(row.query_ids, np.int64), unit_rows(row.queries)
-                ids, vectors = np.frombuffer(row.ids, np.int64), unit_rows(row.vectors)
+                asking, queries = np.frombuffer(row.query_copies, np.int64), unit_rows(row.queries)
+                ids, vectors = np.frombuffer(row.ids, np.int64).reshape(-1, most + 1), unit_rows(row.vectors)
                 for start in range(0, len(asking), 1000):
                     own, q = asking[start : start + 1000], queries[start : start + 1000]
-                    near = np.where(own[:, None] == ids, -2.0, q @ vectors.T)
-                    kth = np.partition(near, -min(k, len(ids)), axis=1)[:, -min(k, len(ids))]
-                    a, b = np.nonzero((near >= kth[:, None] - 1e-12) & (near > -1.5))
+                    near = q @ vectors.T
+                    kth = np.partition(near, -min(most, len(ids)), axis=1)[:, -min(most, len(ids))]
+                    a, b = np.nonzero(near >= kth[:, None] - 1e-12)
                     # Summed again pair by pair, so that equal vectors get equal scores wherever they lie.
                     score = np.clip((q[a] * vectors[b]).sum(axis=1), -1, 1)
-                    order = np.lexsort((ids[b], -score, a))
+                    count = ids[b, 0]
+                    pair = np.repeat(np.arange(len(a)), count)
+                    found = ids[b[pair], 1 + np.arange(len(pair)) - np.repeat(np.cumsum(count) - count, count)]
+                    a, score = a[pair], score[pair]
+                    order = np.lexsort((found, -score, a))
                     place = np.arange(len(a)) - np.searchsorted(a, a)
-                    best = order[place < k]
-                    yield pd.DataFrame({"query_id": own[a[best]], "vec_id": ids[b[best]], "score": score[best]})
+                    best = order[place < most]
+                    yield pd.DataFrame({"copy": own[a[best]], "vec_id": found[best], "score": score[best]})
 
     return search
 
@@ -120,14 +146,23 @@ def nearest_vectors(
     ).filter(F.col("id").isNotNull() & usable(F.col("vector")))
     length = usual_length(good, "vector")
     good = good.filter(F.size("vector") == length)
-    ranges = curves * max(1, -(-good.count() // RANGE_ROWS))
-    placed = good.mapInPandas(_along_curves(length, curves), "id long, asks boolean, vector array<double>, curve int, key long")
+    good = good.withColumn("copy", F.xxhash64("vector"))
+    most = k + 1  # a query may be among its own nearest
+    columns = "copy long, asks boolean, vector array<double>, ids array<long>"
+    ids = F.slice(F.array_sort(F.array_distinct(F.flatten(F.collect_list("ids")))), 1, most)
+    distinct = store(
+        good.mapInPandas(_copies_merged(most), columns)
+        .groupBy("copy").agg(F.max("asks").alias("asks"), F.first("vector").alias("vector"), ids.alias("ids")),
+        "distinct-vectors",
+    )
+    ranges = curves * max(1, -(-distinct.count() // RANGE_ROWS))
+    placed = distinct.mapInPandas(_along_curves(length, curves), f"{columns}, curve int, key long")
     placed = store(
-        placed.repartitionByRange(ranges, "curve", "key", "id").withColumn("part", F.spark_partition_id()), "curve-ranges"
+        placed.repartitionByRange(ranges, "curve", "key", "copy").withColumn("part", F.spark_partition_id()), "curve-ranges"
     )
     packed = store(
         placed.groupBy("curve", "part").applyInPandas(
-            _pack, "curve int, part int, ids binary, vectors binary, query_ids binary, queries binary"
+            _packer(most), "curve int, part int, ids binary, vectors binary, query_copies binary, queries binary"
         ),
         "packed-ranges",
     )
@@ -136,12 +171,18 @@ def nearest_vectors(
     # Near a curve's end the ranges looked at move inwards, so that they are as many.
     first = F.greatest("low", F.least(F.col("part") - half, F.col("high") - 2 * half))
     last = F.least("high", F.greatest(F.col("part") + half, F.col("low") + 2 * half))
-    asked = packed.filter(F.length("query_ids") > 0).join(ends, F.col("curve") == F.col("c")).select(
-        "query_ids", "queries", F.explode(F.sequence(first, last)).alias("part")
+    asked = packed.filter(F.length("query_copies") > 0).join(ends, F.col("curve") == F.col("c")).select(
+        "query_copies", "queries", F.explode(F.sequence(first, last)).alias("part")
     )
     found = asked.join(packed.select("part", "curve", "ids", "vectors"), "part").mapInPandas(
-        _searcher(k, length), "query_id long, vec_id long, score double"
+        _searcher(most, length), "copy long, vec_id long, score double"
     )
-    best = found.groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
-    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
-    return best.select("query_id", rank.alias("rank"), F.col("vec_id"), "score").filter(F.col("rank") <= k)
+    found = found.groupBy("copy", "vec_id").agg(F.max("score").alias("score"))
+
+    def ranked(by: str) -> Column:
+        return F.row_number().over(Window.partitionBy(by).orderBy(F.desc("score"), "vec_id"))
+
+    found = found.withColumn("place", ranked("copy")).filter(F.col("place") <= most)
+    asking = good.filter("asks").select(F.col("id").alias("query_id"), "copy")
+    best = asking.join(found, "copy").filter("vec_id != query_id").groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
+    return best.select("query_id", ranked("query_id").alias("rank"), F.col("vec_id"), "score").filter(F.col("rank") <= k)

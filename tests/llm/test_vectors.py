@@ -58,6 +58,17 @@ def test_nearest_equal_brute_force(vectors):
     assert nearest.nearest_vectors(df.filter("false"), F.lit(True)).count() == 0
 
 
+def test_copies_find_the_smallest_ids(spark, monkeypatch):
+    monkeypatch.setattr(nearest, "RANGE_ROWS", 50)
+    base = np.random.default_rng(2).normal(size=(3000, 8))
+    base[::3] = base[0]  # a third of all rows
+    df = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(base)], "vec_id long, embedding array<double>")
+    got = {}
+    for r in nearest.nearest_vectors(df, F.col("vec_id") % 300 == 0).orderBy("query_id", "rank").collect():
+        got.setdefault(r.query_id, []).append(r.vec_id)
+    assert got == {q: [i for i in range(0, 18, 3) if i != q][:5] for q in range(0, 3000, 300)}
+
+
 def test_hilbert_neighbours_touch():
     cells = np.stack(np.meshgrid(*[np.arange(8)] * 3), -1).reshape(-1, 3)
     keys = nearest.hilbert_keys(cells, 3)
