@@ -9,15 +9,20 @@ strings lie at the same place of phrases with equal triggers.
 
 - A phrase that has occurred before repeats all its strings, which settles
   most of a repetitive corpus without looking at single strings.
-- The dictionary, the first occurrences of distinct phrases, is put in suffix
-  order for those triggers only that several phrases share. Suffixes count
-  through their first 100 bytes, so they are ordered by those bytes' hash and
-  then by their place in the corpus: after the first of each run of equals,
-  all repeat it.
+- Of the dictionary, the first occurrences of distinct phrases, single strings
+  are compared for those triggers only that several phrases share. A string
+  reaches HALF bytes beyond its trigger on the left or on the right; only if
+  another phrase has the same bytes there can it repeat. Such strings meet by
+  their own hash: after the first in the order of the corpus, all repeat it.
+
+What many documents share meets neither as phrases nor as strings in one task:
+each task settles what repeats within its own rows, and sends on a few phrases
+of a trigger and one place of a string.
 """
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -29,7 +34,10 @@ from fiscalflow.session import ship_by_value, store
 
 LENGTH = 100  # bytes of a string that counts as repeated
 TRIGGER = 24  # bytes of a trigger
+HALF = (LENGTH - TRIGGER) // 2
 _PLACES = LENGTH - TRIGGER + 1
+SEEN = 8  # distinct phrases of a batch that meet those of others by their trigger
+CHUNK = 4 << 20  # bytes of phrases whose strings are compared at once
 _BITS = 28  # for a place in a text of up to 256 MB
 
 _BASE = 0x9E3779B97F4A7C15 | 1
@@ -91,69 +99,84 @@ def _parse(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                 text = Text(_encoded(data))
                 first, last, place, trigger = text.phrases()
                 phrase = _mixed(text.hashes(first, last + LENGTH) + (place - first).astype(np.uint64))
-                for column, values in zip(columns, (trigger, phrase, np.full(len(first), key, np.int64), first, last - first + 1)):
+                for column, values in zip(columns, (trigger, phrase, np.full(len(first), key, np.int64), first, place - first << 8 | last - first + 1)):
                     column.append(values)
             trigger, phrase, doc, first, count = map(np.concatenate, columns)
             order = np.lexsort((first, doc, phrase))
             phrase, doc, first = phrase[order], doc[order], first[order]
             again = np.r_[False, phrase[1:] == phrase[:-1]][: len(order)]
+            trigger = trigger[order]
+            # Of a trigger with many phrases the others are known to share it.
+            distinct = np.flatnonzero(~again)
+            distinct = distinct[np.argsort(trigger[distinct], kind="stable")]
+            shared = np.zeros(len(order), bool)
+            shared[distinct[SEEN:]] = trigger[distinct[SEEN:]] == trigger[distinct[:-SEEN]]
             yield pd.DataFrame(
                 {
-                    # What is settled needs no trigger; spread it by place.
-                    "trigger": np.where(again, _mixed(phrase + first.astype(np.uint64) + doc.astype(np.uint64) * np.uint64(_BASE)), trigger[order]).view(np.int64),
+                    # What is settled or known to be shared needs no trigger; spread it by place.
+                    "trigger": np.where(again | shared, _mixed(phrase + first.astype(np.uint64) + doc.astype(np.uint64) * np.uint64(_BASE)), trigger).view(np.int64),
                     "phrase": phrase.view(np.int64),
                     "id": doc,
-                    "place": (first << 8 | count[order]) * np.where(again, -1, 1) - again,
+                    "place": (first << 16 | shared * 128 | count[order]) * np.where(again, -1, 1) - again,
                 }
             )
 
 
-def _dictionary_suffixes(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Bytes of the phrases that have to be compared string by string."""
+def _settled(phrases: list[tuple[int, int, bytes]]) -> pd.DataFrame:
+    """Spans of strings that repeat one of the same phrases, and the first place of each string."""
+    doc, first, data = zip(*phrases)
+    text = Text(b"".join(data))
+    size = np.array([len(d) for d in data], np.int64)
+    count = size - LENGTH + 1
+    row = np.repeat(np.arange(len(size)), count)
+    within = np.arange(len(row)) - np.repeat(np.cumsum(count) - count, count)
+    at = np.repeat(np.cumsum(size) - size, count) + within
+    string = text.hashes(at, at + LENGTH)
+    doc, start = np.array(doc, np.int64)[row], np.array(first, np.int64)[row] + within
+    order = np.lexsort((start, doc, string))
+    string, doc, start = string[order], doc[order], start[order]
+    again = np.r_[False, string[1:] == string[:-1]]
+    new = pd.DataFrame({"string": string[~again].view(np.int64), "id": doc[~again], "span": start[~again] << _BITS | LENGTH, "again": False})
+    string, doc, start = string[again], doc[again], start[again]
+    order = np.lexsort((start, doc))
+    string, doc, start = string[order], doc[order], start[order]
+    head = np.flatnonzero(np.r_[True, (doc[1:] != doc[:-1]) | (start[1:] != start[:-1] + 1)][: len(doc)])
+    tail = np.r_[head[1:] - 1, len(doc) - 1][: len(head)]
+    # What is settled needs no string; spread it by place.
+    spread = _mixed(string[head] + start[head].astype(np.uint64) + doc[head].astype(np.uint64) * np.uint64(_BASE))
+    span = start[head] << _BITS | (start[tail] + LENGTH - start[head])
+    return pd.concat([new, pd.DataFrame({"string": spread.view(np.int64), "id": doc[head], "span": span, "again": True})])
+
+
+def _halves(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Phrases to compare string by string, in two parts: strings that reach far to the left of the trigger, and others."""
     for batch in batches:
         out = []
-        for key, data, phrases in zip(batch["id"], batch["text"], batch["phrases"]):
+        for key, data, places in zip(batch["id"], batch["text"], batch["places"]):
             data = _encoded(data)
-            for p in phrases:
-                first, count = p["place"] >> 8, p["place"] & 255
-                out.append((p["trigger"], key, first, data[first : first + count - 1 + LENGTH]))
-        yield pd.DataFrame(out, columns=["trigger", "id", "first", "bytes"])
-
-
-def _repeated_suffixes(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Of phrases that come in the order of triggers: the strings that aren't the first of their kind."""
-
-    def settle(rows: pd.DataFrame) -> pd.DataFrame:
-        text = Text(b"".join(rows["bytes"]))
-        size = rows["bytes"].str.len().to_numpy(np.int64)
-        count = size - LENGTH + 1
-        row = np.repeat(np.arange(len(rows)), count)
-        within = np.arange(len(row)) - np.repeat(np.cumsum(count) - count, count)
-        at = np.repeat(np.cumsum(size) - size, count) + within
-        suffix = text.hashes(at, at + LENGTH)
-        doc, start = rows["id"].to_numpy()[row], rows["first"].to_numpy()[row] + within
-        order = np.lexsort((start, doc, suffix))
-        again = order[1:][suffix[order][1:] == suffix[order][:-1]]
-        doc, start = doc[again], start[again]
-        order = np.lexsort((start, doc))
-        doc, start = doc[order], start[order]
-        head = np.flatnonzero(np.r_[True, (doc[1:] != doc[:-1]) | (start[1:] != start[:-1] + 1)][: len(doc)])
-        tail = np.r_[head[1:] - 1, len(doc) - 1][: len(head)]
-        return pd.DataFrame({"id": doc[head], "first": start[head], "stop": start[tail] + LENGTH})
-
-    waiting: list[pd.DataFrame] = []
+            for place in places.tolist():
+                first, ahead, count = place >> 16, place >> 8 & 127, place & 127
+                trigger, left = first + ahead, min(max(ahead - HALF + 1, 0), count)
+                for start, n, at in ((first, left, trigger - HALF), (first + left, count - left, trigger)):
+                    if n:
+                        half = hashlib.blake2b(data[at : at + HALF + TRIGGER], digest_size=8).digest()
+                        out.append((int.from_bytes(half, "little", signed=True), key, start, data[start : start + n - 1 + LENGTH]))
+        yield pd.DataFrame(out, columns=["half", "id", "first", "bytes"])
+
+
+def _strings(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    waiting: list[tuple[int, int, bytes]] = []
+    size = 0
     with np.errstate(over="ignore"):
         for batch in batches:
-            if not len(batch):
-                continue
-            last = batch["trigger"].iloc[-1]
-            done = batch[batch["trigger"] != last]
-            if len(done) or (waiting and waiting[-1]["trigger"].iloc[-1] != last):
-                yield settle(pd.concat([*waiting, done]))
-                waiting = []
-            waiting.append(batch[batch["trigger"] == last])
+            for phrase in zip(batch["id"], batch["first"], batch["bytes"]):
+                waiting.append(phrase)
+                size += len(phrase[2])
+                if size >= CHUNK:
+                    yield _settled(waiting)
+                    waiting, size = [], 0
         if waiting:
-            yield settle(pd.concat(waiting))
+            yield _settled(waiting)
 
 
 def _cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -197,21 +220,23 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
             "*",
             F.lag("phrase").over(by_trigger.orderBy("phrase", "id", "place")).eqNullSafe(F.col("phrase")).alias("again"),
             (F.min("phrase").over(by_trigger) < F.max("phrase").over(by_trigger)).alias("shared"),
-        ).filter("again or shared or place < 0"),
+        ).filter("again or shared or place < 0 or place & 128 > 0").select("id", "place", "again"),
         "phrases",
     )
     place = F.when(F.col("place") < 0, -F.col("place") - 1).otherwise(F.col("place"))
     whole = parsed.filter("again or place < 0").select(
-        "id", F.shiftright(place, 8).alias("first"), (F.shiftright(place, 8) + place.bitwiseAND(255) - 1 + LENGTH).alias("stop")
+        "id", F.shiftleft(F.shiftright(place, 16), _BITS).bitwiseOR(place.bitwiseAND(127) - 1 + LENGTH).alias("span")
     )
-    open_ = parsed.filter("not again and place >= 0").groupBy("id").agg(F.collect_list(F.struct("trigger", "place")).alias("phrases"))
+    open_ = parsed.filter("not again and place >= 0").groupBy("id").agg(F.collect_list("place").alias("places"))
     # Neither side of the joins with texts has a bound that would allow a broadcast.
-    suffixes = texts.hint("merge").join(open_, "id").mapInPandas(_dictionary_suffixes, "trigger long, id long, first long, bytes binary")
-    single = suffixes.repartition("trigger").sortWithinPartitions("trigger").mapInPandas(
-        _repeated_suffixes, "id long, first long, stop long"
+    halves = store(
+        texts.hint("merge").join(open_, "id").mapInPandas(_halves, "half long, id long, first long, bytes binary"), "phrase-halves"
     )
-    span = F.shiftleft("first", _BITS) + F.col("stop") - F.col("first")
-    gone = whole.union(single).groupBy("id").agg(F.collect_list(span).alias("gone"))
+    shared = halves.groupBy("half").agg(F.count("*").alias("n")).filter("n > 1")
+    strings = halves.join(shared, "half", "left_semi").select("id", "first", "bytes").mapInPandas(_strings, "string long, id long, span long, again boolean")
+    earlier = F.lag("id").over(Window.partitionBy("string").orderBy("id", "span"))  # a row for each chunk at most
+    single = strings.select("id", "span", (F.col("again") | earlier.isNotNull()).alias("again")).filter("again").select("id", "span")
+    gone = whole.union(single).groupBy("id").agg(F.collect_list("span").alias("gone"))
     kept = texts.hint("merge").join(gone, "id", "left").mapInPandas(
         _cut, "id long, kept binary, n_bytes long, n_removed long, n_spans long"
     )

@@ -5,6 +5,7 @@ import random
 import re
 from collections import Counter, defaultdict
 
+import pandas as pd
 from pyspark.sql import functions as F
 
 from fiscalflow.llm import line_dedup, mixing, near_duplicates, packing, personal_data, quality, repeated_passages, sharding
@@ -53,6 +54,24 @@ def test_repeated_passages_equal_brute_force(docs, no_docs, texts):
     assert repeated_passages.remove_repeated_passages(no_docs).count() == 0
 
 
+def test_few_phrases_of_a_common_line_meet_in_one_task(spark, words, monkeypatch):
+    footer = " ".join(words(30, 50))[:60]
+    texts = {i: f"{' '.join(words(20, 1000 + i % 250))} {footer} {' '.join(words(20, 2000 + i % 200))}" for i in range(300)}
+    parsed = pd.concat(repeated_passages._parse([pd.DataFrame({"id": list(texts), "text": list(texts.values())})]))
+    assert parsed.groupby("trigger").size().max() <= repeated_passages.SEEN
+    monkeypatch.setattr(repeated_passages, "CHUNK", 2000)
+    out = repeated_passages.remove_repeated_passages(spark.createDataFrame(list(texts.items()), "doc_id long, text string").repartition(4))
+    seen, want = set(), {}
+    for i, text in texts.items():
+        gone = set()
+        for at in range(len(text) - 99):
+            if text[at : at + 100] in seen:
+                gone.update(range(at, at + 100))
+            seen.add(text[at : at + 100])
+        want[i] = "".join(c for at, c in enumerate(text) if at not in gone)
+    assert {r.doc_id: r.kept.decode() for r in out.collect()} == want
+
+
 def test_template_lines_go_from_all_but_the_first_document(spark, odd_docs, no_docs, words):
     lines = [f"Posted by {' '.join(words(1, i))} on day {i} of the month" for i in range(8)]
     rows = [(i, f"{' '.join(words(12, 100 + i))}\n{line}") for i, line in enumerate(lines)] + [(9, None), (10, "")]
