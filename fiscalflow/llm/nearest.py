@@ -128,6 +128,7 @@ def nearest_vectors(
     k: int = 5,
     curves: int = CURVES,
     share: float = SHARE,
+    range_rows: int = RANGE_ROWS,
     id_col: str = "vec_id",
     vector_col: str = "embedding",
 ) -> DataFrame:
@@ -137,7 +138,8 @@ def nearest_vectors(
     is no candidate for itself. Ids are unique integers: rows with the same
     id are one candidate with its best score. Rows with a null id take no
     part, nor do vectors without a direction or of another length than most.
-    Other columns aren't read.
+    Other columns aren't read. A range of a curve has about ``range_rows``
+    distinct vectors; with few ranges a query looks at all of them.
     """
     ship_by_value(__name__)
     ship_by_value("fiscalflow.llm.vectors")
@@ -155,7 +157,7 @@ def nearest_vectors(
         .groupBy("copy").agg(F.max("asks").alias("asks"), F.first("vector").alias("vector"), ids.alias("ids")),
         "distinct-vectors",
     )
-    ranges = curves * max(1, -(-distinct.count() // RANGE_ROWS))
+    ranges = curves * max(1, -(-distinct.count() // range_rows))
     placed = distinct.mapInPandas(_along_curves(length, curves), f"{columns}, curve int, key long")
     placed = store(
         placed.repartitionByRange(ranges, "curve", "key", "copy").withColumn("part", F.spark_partition_id()), "curve-ranges"

@@ -58,17 +58,31 @@ def test_nearest_equal_brute_force(vectors):
     assert nearest.nearest_vectors(df.filter("false"), F.lit(True)).count() == 0
 
 
-def test_copies_find_the_smallest_ids(spark, monkeypatch):
-    monkeypatch.setattr(nearest, "RANGE_ROWS", 50)
+def test_copies_find_the_smallest_ids(spark):
     base = np.random.default_rng(2).normal(size=(3000, 8))
     base[::3] = base[0]  # a third of all rows
     df = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(base)], "vec_id long, embedding array<double>")
     got = {}
-    for r in nearest.nearest_vectors(df, F.col("vec_id") % 300 == 0).orderBy("query_id", "rank").collect():
+    for r in nearest.nearest_vectors(df, F.col("vec_id") % 300 == 0, range_rows=50).orderBy("query_id", "rank").collect():
         got.setdefault(r.query_id, []).append(r.vec_id)
     assert got == {q: [i for i in range(0, 18, 3) if i != q][:5] for q in range(0, 3000, 300)}
 
 
+def test_recall_where_windows_leave_rows_out(spark):
+    base = np.random.default_rng(3).normal(size=(6000, 64))
+    df = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(base)], "vec_id long, embedding array<double>")
+    u = base / np.sqrt((base * base).sum(1))[:, None]
+
+    def recall(**settings):
+        got = {(r.query_id, r.vec_id) for r in nearest.nearest_vectors(df, F.col("vec_id") % 20 == 0, range_rows=100, **settings).collect()}
+        near = u[::20] @ u.T
+        near[np.arange(300), np.arange(0, 6000, 20)] = -2
+        return np.mean([(20 * q, v) in got for q, row in enumerate(np.argsort(-near)[:, :5]) for v in row.tolist()])
+
+    found, narrow = recall(), recall(share=0.05)
+    assert found >= 0.95 and narrow < found
+
+
 def test_hilbert_neighbours_touch():
     cells = np.stack(np.meshgrid(*[np.arange(8)] * 3), -1).reshape(-1, 3)
     keys = nearest.hilbert_keys(cells, 3)
