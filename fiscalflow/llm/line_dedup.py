@@ -7,7 +7,8 @@ their places are its core, as many as a template needs. Among the lines with
 the same core, another token is fixed if a good share of them have it, however
 many they are, and variable otherwise. Core and fixed tokens are the line's
 template. The first document with a template keeps its lines; later ones lose
-them. All steps are built-in functions.
+them, long lines only after all their tokens were compared with the kept line's.
+All steps are built-in functions.
 """
 
 from __future__ import annotations
@@ -20,7 +21,7 @@ from pyspark.sql import functions as F
 from fiscalflow.session import store
 
 _SPACE = r"[\x20\x09-\x0D]+"
-#: Tokens compared of each line: all, or as many at even distances in a longer one.
+#: Tokens by which templates are found: all, or as many at even distances in a longer line.
 PLACES = 16
 #: Share of the lines with the same core from which on a further token is fixed.
 FIXED_SHARE = 0.1
@@ -32,6 +33,10 @@ def _token(tokens: Column, place: Column) -> Column:
     return F.when(token.rlike("[0-9]"), F.lit(0)).otherwise(F.hash(token))
 
 
+def _tokens(line: Column) -> Column:
+    return F.filter(F.split(line, _SPACE), lambda t: t != "")
+
+
 def _document(id_col: str, text_col: str) -> Column:
     return F.struct(F.col(id_col).alias("id"), F.xxhash64(id_col, text_col).alias("text_hash"))
 
@@ -46,8 +51,7 @@ def _parsed_lines(
     is its exact text.
     """
     lines = docs.select(_document(id_col, text_col).alias("doc"), F.posexplode(F.split(text_col, "\n")).alias("line_no", "line"))
-    split = F.filter(F.split("line", _SPACE), lambda t: t != "")
-    lines = lines.select("doc", "line_no", split.alias("t")).select("*", F.size("t").alias("n"))
+    lines = lines.select("doc", "line_no", _tokens(F.col("line")).alias("t")).select("*", F.size("t").alias("n"))
     lines = lines.filter((F.col("n") >= min_tokens) | F.exists("t", lambda t: t.rlike(r"\p{L}")))
     step = (F.col("n") - 1) / F.lit(PLACES - 1)
     places = F.when(F.col("n") <= PLACES, F.sequence(F.lit(0), F.col("n") - 1)).otherwise(
@@ -69,12 +73,15 @@ def _parsed_lines(
 def recurring_lines(
     docs: DataFrame, id_col: str, text_col: str, min_docs: int, depth: int, similarity: float, min_tokens: int
 ) -> DataFrame:
-    """``doc`` and ``line_no`` of every line to remove."""
+    """``doc`` and ``line_no`` of every line to remove, and ``words`` of the line kept for a long one.
+
+    ``words`` are hashes of all tokens; null where the template compares them all.
+    """
     lines = store(_parsed_lines(docs, id_col, text_col, depth, similarity, min_tokens), "lines")
     # A document counts once for each form.
     forms = store(
-        lines.groupBy("leaf", "form", "doc").agg(F.first("tokens").alias("tokens"))
-        .groupBy("leaf", "form").agg(F.count("*").alias("docs"), F.min("doc").alias("first"), F.first("tokens").alias("tokens")),
+        lines.groupBy("leaf", "form", "doc").agg(F.first("tokens").alias("tokens"), F.min("line_no").alias("line_no"))
+        .groupBy("leaf", "form").agg(F.count("*").alias("docs"), F.min(F.struct("doc", "line_no")).alias("first"), F.first("tokens").alias("tokens")),
         "line-forms",
     )
     # A leaf needs several forms to have variable tokens, and enough documents for a template.
@@ -97,7 +104,7 @@ def recurring_lines(
             F.slice("shared", F.col("need") + 1, F.lit(PLACES)).alias("others"),
         )
     )
-    cored = store(forms.select("form", "docs", "first").join(ranked, "form", "left"), "line-cores")
+    cored = store(forms.select("form", "docs", "first", (F.size("tokens") == PLACES).alias("long")).join(ranked, "form", "left"), "line-cores")
     cores = cored.filter("core is not null").groupBy("core").agg(F.sum("docs").alias("in_docs")).filter(F.col("in_docs") >= min_docs)
     fixed = (
         cored.select("core", "docs", F.explode("others").alias("other"))
@@ -105,18 +112,27 @@ def recurring_lines(
         .join(cores, "core").filter(F.col("support") >= FIXED_SHARE * F.col("in_docs"))
         .groupBy("core").agg(F.collect_list("other").alias("fixed"))  # at most PLACES / FIXED_SHARE
     )
-    exact = cored.filter("core is null").select("form", "docs", "first", "core", F.col("form").alias("template"))
+    exact = cored.filter("core is null").select("form", "docs", "first", "long", "core", F.col("form").alias("template"))
     named = cored.join(cores.join(fixed, "core", "left").select("core", "fixed"), "core").select(
-        "form", "docs", "first", "core", F.xxhash64("core", F.array_intersect("others", "fixed")).alias("template")
+        "form", "docs", "first", "long", "core", F.xxhash64("core", F.array_intersect("others", "fixed")).alias("template")
     )
     named = store(named.union(exact), "line-templates")
     # What is too rare for a template of its own belongs to that of its core, which does recur.
-    templates = named.groupBy("template", "core").agg(F.sum("docs").alias("in_docs"), F.min("first").alias("first")).select(
-        "template", "first", F.when(F.col("in_docs") >= min_docs, F.col("template")).otherwise(F.col("core")).alias("group")
+    templates = named.groupBy("template", "core").agg(F.sum("docs").alias("in_docs"), F.min("first").alias("first"), F.max("long").alias("long")).select(
+        "template", "first", "long", F.when(F.col("in_docs") >= min_docs, F.col("template")).otherwise(F.col("core")).alias("group")
     ).filter("group is not null")
-    keepers = templates.groupBy("group").agg(F.min("first").alias("keeper"))
-    gone = named.join(templates.select("template", "group").join(keepers, "group"), "template").select("form", "keeper")
-    return lines.join(gone, "form").filter(~F.col("doc").eqNullSafe(F.col("keeper"))).select("doc", "line_no")
+    keepers = store(
+        templates.groupBy("group").agg(F.min("first").alias("keeper"), F.max("long").alias("long")), "kept-lines"
+    )
+    long = keepers.filter("long").select("group", F.col("keeper.line_no").alias("at"), F.xxhash64("keeper.doc").alias("_doc"))
+    texts = docs.select(F.xxhash64(_document(id_col, text_col)).alias("_row"), F.col(text_col).alias("text"))
+    line = F.get(F.split("text", "\n"), F.col("at"))
+    words = texts.join(long, F.col("_row") == F.col("_doc")).select("group", F.transform(_tokens(line), lambda t: F.hash(t)).alias("words"))
+    keepers = keepers.join(words.groupBy("group").agg(F.first("words").alias("words")), "group", "left")
+    gone = named.join(templates.select("template", "group").join(keepers, "group"), "template").select(
+        "form", F.col("keeper.doc").alias("keeper"), "words"
+    )
+    return lines.join(gone, "form").filter(~F.col("doc").eqNullSafe(F.col("keeper"))).select("doc", "line_no", "words")
 
 
 def drop_recurring_lines(
@@ -141,13 +157,21 @@ def drop_recurring_lines(
     ``carry`` follow unchanged; others aren't read.
     """
     gone = recurring_lines(docs, id_col, text_col, min_docs, depth, similarity, min_tokens)
-    per_doc = gone.groupBy("doc").agg(F.collect_list("line_no").alias("_gone"))  # no more than the document has lines
+    per_doc = gone.groupBy("doc").agg(F.collect_list(F.struct("line_no", "words")).alias("_gone"))  # no more than the document has lines
     per_doc = per_doc.select(F.xxhash64("doc").alias("_doc"), "_gone")
     rows = docs.select(F.col(id_col), F.col(text_col).alias("text"), F.xxhash64(_document(id_col, text_col)).alias("_row"), F.struct(F.lit(0), *carry).alias("_carried"))
     lines = F.split("text", "\n")
-    kept = F.array_join(F.filter(lines, lambda _, i: ~F.array_contains("_gone", i)), "\n")
+
+    def alike(gone: Column) -> Column:
+        same = F.zip_with(_tokens(F.get(lines, gone.line_no)), gone.words, lambda t, word: F.hash(t) == word)
+        return gone.words.isNull() | (F.size(F.filter(same, lambda s: s)) >= similarity * F.size(gone.words))
+
     # Neither side has a bound that would allow a broadcast.
-    return rows.hint("merge").join(per_doc, F.col("_row") == F.col("_doc"), "left").select(
+    rows = rows.hint("merge").join(per_doc, F.col("_row") == F.col("_doc"), "left").select(
+        id_col, "text", "_carried", F.transform(F.filter("_gone", alike), lambda g: g.line_no).alias("_gone")
+    )
+    kept = F.array_join(F.filter(lines, lambda _, i: ~F.array_contains("_gone", i)), "\n")
+    return rows.select(
         id_col, F.when(F.col("_gone").isNull(), F.col("text")).otherwise(kept).alias("text"),
         F.when(F.col("text").isNull(), 0).otherwise(F.size(lines)).cast("long").alias("n_lines"),
         F.when(F.col("_gone").isNull(), 0).otherwise(F.size("_gone")).cast("long").alias("n_dropped"),

@@ -101,6 +101,16 @@ def test_short_lines_with_letters_are_compared_by_their_text(spark):
     assert got == {i: t if i == 0 else t.split("\n", 2)[2] for i, t in rows}
 
 
+def test_long_lines_are_compared_whole(spark, words):
+    base = words(151, 70)
+    places = {1, *range(0, 151, 10)}
+    own = [[w if at in places else words(1, 1000 * i + at)[0] for at, w in enumerate(base)] for i in range(8)]
+    near = [[w if at % 50 != 7 else f"w{'abcdefgh'[i]}" for at, w in enumerate(words(140, 71))] for i in range(8)]
+    rows = [(i, f"{' '.join(a)}\n{' '.join(b)}") for i, (a, b) in enumerate(zip(own, near))]
+    out = line_dedup.drop_recurring_lines(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert {r.doc_id: r.text for r in out.collect()} == {i: t if i == 0 else t.split("\n")[0] for i, t in rows}
+
+
 def test_rows_of_numbers_are_compared_by_their_text(spark):
     rows = [(i, f"{i} {i * 7} {i + 40}\n12 40 55\nroom {i} {i + 1}") for i in range(8)]
     out = line_dedup.drop_recurring_lines(spark.createDataFrame(rows, "doc_id long, text string"))
