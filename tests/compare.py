@@ -1,12 +1,18 @@
-"""Order-insensitive comparison of result rows from Spark and an SQL engine."""
+"""What the tests share: the folder of test tables, and order-insensitive comparison of result rows."""
 
 from __future__ import annotations
 
 import datetime as dt
 import math
+import os
 from collections import Counter
 
 
+def data_dir() -> str:
+    """Folder holding the sf0.001, sf0.01, sf0.1 and odd table sets."""
+    return os.environ["TEST_DATA_DIR"]
+
+
 def norm(v):
     if v is None:
         return None

@@ -8,11 +8,6 @@ os.environ["TZ"] = "UTC"
 time.tzset()
 
 
-def data_dir() -> str:
-    """Folder holding the sf0.001, sf0.01, sf0.1 and odd table sets."""
-    return os.environ["TEST_DATA_DIR"]
-
-
 @pytest.fixture(scope="session")
 def spark():
     from fiscalflow.session import build_session

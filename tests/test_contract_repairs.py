@@ -56,7 +56,7 @@ def test_replay_volume(spark):
 
 
 def test_failed_export_is_not_recorded_as_delivered(spark):
-    from conftest import data_dir
+    from compare import data_dir
     from fiscalflow.sources.tables import read_table
     from fiscalflow.streaming import jobs
 

@@ -112,7 +112,7 @@ def test_quarantine_summary_counts_each_reject_once(triaged):
 def test_quarantine_summary_matches_outcomes_on_tables(spark):
     from collections import Counter, defaultdict
 
-    from conftest import data_dir
+    from compare import data_dir
     from fiscalflow.plans import jobs
     from fiscalflow.sources.tables import Tables
 
@@ -137,7 +137,7 @@ def test_quarantine_summary_matches_outcomes_on_tables(spark):
 def test_orphan_ageing_lists_every_orphan_with_its_wait(spark):
     from datetime import date
 
-    from conftest import data_dir
+    from compare import data_dir
     from fiscalflow.plans import jobs
 
     root = f"{data_dir()}/odd"

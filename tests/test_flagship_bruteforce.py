@@ -14,7 +14,7 @@ from datetime import date, datetime
 import pyarrow.parquet as pq
 import pytest
 
-from conftest import data_dir
+from compare import data_dir
 from fiscalflow.plans import jobs
 from fiscalflow.sources.tables import table_path
 

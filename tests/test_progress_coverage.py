@@ -6,7 +6,7 @@ from datetime import date, datetime, timedelta
 
 from pyspark.sql import functions as F
 
-from conftest import data_dir
+from compare import data_dir
 from fiscalflow.operators import coverage, matching, ordering, progress
 from fiscalflow.sources import registry as reg
 

@@ -3,8 +3,7 @@
 import duckdb
 import pytest
 
-from compare import diff, rows_of
-from conftest import data_dir
+from compare import data_dir, diff, rows_of
 from fiscalflow.plans import jobs
 from fiscalflow.reference_sql import reference_sql
 from fiscalflow.sources.tables import SCHEMAS, table_path

@@ -1,6 +1,6 @@
 """Jobs limited to a list of companies return exactly those companies' rows of the full run."""
 
-from conftest import data_dir
+from compare import data_dir
 from fiscalflow.plans import jobs
 
 
