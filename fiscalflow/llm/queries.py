@@ -9,12 +9,14 @@ from pyspark.sql import functions as F
 
 from fiscalflow.llm import (
     embedding_duplicates,
+    filter_audit,
     line_dedup,
     mixing,
     near_duplicates,
     nearest,
     packing,
     personal_data,
+    piece_encoding,
     quality,
     repeated_passages as passages,
     sharding,
@@ -106,3 +108,17 @@ def personal_data_spans(spark: SparkSession, root: str) -> DataFrame:
 def document_shards(spark: SparkSession, root: str) -> DataFrame:
     """The shard of each document."""
     return sharding.assign_shards(_table(spark, root, "documents"), ["doc_id"], SHARDS)
+
+
+def encoded_pieces(spark: SparkSession, root: str) -> DataFrame:
+    """Every document's ids in a SentencePiece vocabulary, and what they decode to, as digests."""
+    model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    return piece_encoding.encode_texts(_table(spark, root, "documents"), model).select(
+        "doc_id", F.size("ids").cast("long").alias("n_tokens"), F.sha2(F.array_join("ids", " "), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"), "n_corrected",
+    )
+
+
+def filter_interactions(spark: SparkSession, root: str) -> DataFrame:
+    """What five filters remove from the documents of each language, in every order."""
+    return filter_audit.audit_filters(_table(spark, root, "documents"), _table(spark, root, "labels"))
