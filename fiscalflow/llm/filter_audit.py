@@ -38,6 +38,8 @@ LETTERS = [*TEXT_FILTERS, REPEATED]
 
 #: Lengths at which prefixes are tried, in characters; each is four times the one before.
 PREFIX_LENGTHS = [4**k for k in range(1, 15)]
+#: A prefix that no more texts than this share is never made longer.
+LEAST_SHARED = 1000
 
 
 class RadixTrie:
@@ -89,7 +91,7 @@ def crowded_prefixes(texts: Column, docs: DataFrame, ranges: int) -> dict[int, s
         heads = rest.filter(F.length("_text") > length).groupBy(F.left("_text", F.lit(length)).alias("_head"))
         sizes = heads.agg(F.approx_count_distinct(F.xxhash64("_text")).alias("_n"))
         if limit is None:
-            limit = max(1000, rest.count() // ranges)
+            limit = max(LEAST_SHARED, rest.count() // ranges)
         crowded = [r["_head"] for r in sizes.filter(F.col("_n") > limit).select("_head").collect()]
         if not crowded:
             break
@@ -153,7 +155,8 @@ def failed_filters(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
 
     part = F.coalesce(F.col(part_col).cast("string"), F.lit(""))
     rows = docs.select(F.col(id_col).cast("long").alias("id"), part.alias("part"), text.alias("text"))
-    folded = rows.mapInPandas(fold, "id long, part string, mask int, head string, text string")
+    # Stored, as Spark reads the prefixes once to cut ranges and once to deal them.
+    folded = store(rows.mapInPandas(fold, "id long, part string, mask int, head string, text string"), "folded-texts")
     # Settled rows have no text to compare and are spread by their id.
     dealt = folded.repartitionByRange("head", F.when(F.col("head").isNull(), F.xxhash64("id"))).sortWithinPartitions("head")
     return dealt.mapInPandas(compare, "id long, part string, mask int")
