@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fiscalflow.functions import dates
@@ -62,6 +62,17 @@ def skipped_events(triaged: DataFrame) -> DataFrame:
     )
 
 
+def cancellation_place(doc_key: Column, event_month: Column, orig_month: Column, orig_direction: Column) -> Column:
+    """By which month a cancellation finds its original: the key's, the event's, or the one before for inbound ones."""
+    return (
+        F.when(orig_month.isNull(), "orphan")
+        .when(dates.key_month(doc_key) == orig_month, "key_month")
+        .when(event_month == orig_month, "event_month")
+        .when((orig_direction == "Entrada") & (F.add_months(event_month, -1) == orig_month), "carry_back")
+        .otherwise("orphan")
+    )
+
+
 def attach_cancellations(cancellations: DataFrame, documents: DataFrame) -> DataFrame:
     """Locate each cancellation's original for the same company and type.
 
@@ -73,16 +84,8 @@ def attach_cancellations(cancellations: DataFrame, documents: DataFrame) -> Data
         "company_id", "doc_type", "doc_key", F.col("month").alias("orig_month"), F.col("direction").alias("orig_direction")
     )
     j = cancellations.join(orig, ["company_id", "doc_type", "doc_key"], "left")
-    event_month = dates.month_start(F.col("event_at"))
-    location = (
-        F.when(F.col("orig_month").isNull(), "orphan")
-        .when(dates.key_month(F.col("doc_key")) == F.col("orig_month"), "key_month")
-        .when(event_month == F.col("orig_month"), "event_month")
-        .when(
-            (F.col("orig_direction") == "Entrada") & (F.add_months(event_month, -1) == F.col("orig_month")),
-            "carry_back",
-        )
-        .otherwise("orphan")
+    location = cancellation_place(
+        F.col("doc_key"), dates.month_start(F.col("event_at")), F.col("orig_month"), F.col("orig_direction")
     )
     located = j.select("*", location.alias("location"))
     found = F.col("location") != "orphan"
