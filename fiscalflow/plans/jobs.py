@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fiscalflow.operators import documents, manifests, reconcile
-from fiscalflow.session import materialize, reporting_period, spread
+from fiscalflow.session import materialize, path_exists, reporting_period, scratch_path, spread
 from fiscalflow.sources import registry as reg
 from fiscalflow.sources.tables import Tables
 
@@ -347,6 +347,52 @@ def select_documents(spark: SparkSession, root: str) -> DataFrame:
     return select(materialize(ingest_documents(spark, root)))
 
 
+def fetch_pages(spark: SparkSession, root: str) -> DataFrame:
+    """The documents of every page that is still to be fetched."""
+    from fiscalflow.operators.routing import fetch_pages as fetch
+
+    return fetch(ingest_documents(spark, root), fetch_backlog(spark, root))
+
+
+# The last days of July, three weeks across a month's end, and a payer's August.
+EXAMPLE_REQUESTS = [
+    (1, None, date(2025, 7, 29), date(2025, 7, 31), None, None),
+    (2, None, date(2025, 2, 20), date(2025, 3, 10), "NFe", None),
+    (3, None, date(2025, 8, 1), date(2025, 8, 31), "CTe", "Tomador"),
+]
+
+
+def find_documents(spark: SparkSession, root: str, requests: list[tuple] | None = None, index: str | None = None) -> DataFrame:
+    """Documents by company, days, type and role, looked up in an index that is stored once.
+
+    ``index`` names the index's folder; it is made there if it is missing, or
+    in the shared folder if none is named. ``requests`` has rows of request
+    id, company, first and last day, type and role, where null means any.
+    """
+    from fiscalflow.operators import lookup
+
+    index = index or scratch_path(spark, "document-index")
+    if not path_exists(spark, index):
+        lookup.write_index(ingest_documents(spark, root), index)
+    asked = spark.createDataFrame(requests or EXAMPLE_REQUESTS, lookup.REQUESTS)
+    return lookup.find_documents(lookup.read_index(spark, index), asked)
+
+
+def restarted_documents(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
+    """Scopes that were reset, and their documents before and since."""
+    from fiscalflow.operators import seeding
+
+    restarted = seeding.resets(Tables(spark, root).state_log)
+    return restarted, seeding.generations(triaged(spark, root, reuse=True), restarted)
+
+
+def seed_run(spark: SparkSession, root: str) -> DataFrame:
+    """What months that start over had, have again and still lack."""
+    from fiscalflow.operators.seeding import seed_run as seed
+
+    return seed(*restarted_documents(spark, root))
+
+
 def count_delivered(spark: SparkSession, root: str) -> DataFrame:
     """Ledger size per registry scope, zero where none."""
     from fiscalflow.operators.audit import count_delivered as count
@@ -665,6 +711,13 @@ def failure_streaks(spark: SparkSession, root: str) -> DataFrame:
     return streaks(Tables(spark, root).run_outcomes)
 
 
+def processing_calendar(spark: SparkSession, root: str) -> DataFrame:
+    """Last processing status of each company per day and per month."""
+    from fiscalflow.operators.health import processing_calendar as calendar
+
+    return calendar(Tables(spark, root).run_outcomes, accepted(spark, root))
+
+
 # Reference date of the staleness report.
 STALE_AS_OF = date(2026, 1, 5)
 
@@ -767,7 +820,6 @@ def company_month_overview(spark: SparkSession, root: str) -> DataFrame:
 
 def stream_ingest(spark: SparkSession, root: str) -> DataFrame:
     """Payloads and manifests consumed as streams, then every scope reconciled."""
-    from fiscalflow.session import scratch_path
     from fiscalflow.streaming import jobs as streams
 
     return streams.stream_ingest(spark, root, scratch_path(spark, "stream-ingest"), registry_scopes(spark, root))
@@ -775,7 +827,6 @@ def stream_ingest(spark: SparkSession, root: str) -> DataFrame:
 
 def stream_cancellations(spark: SparkSession, root: str) -> DataFrame:
     """Cancellations attached over a payload stream, orphans placed when originals land."""
-    from fiscalflow.session import scratch_path
     from fiscalflow.streaming import jobs as streams
 
     return streams.stream_cancellations(spark, root, scratch_path(spark, "stream-cancellations"))
@@ -783,7 +834,6 @@ def stream_cancellations(spark: SparkSession, root: str) -> DataFrame:
 
 def stream_deliveries(spark: SparkSession, root: str) -> DataFrame:
     """Once-only deliveries over a payload stream."""
-    from fiscalflow.session import scratch_path
     from fiscalflow.streaming import jobs as streams
 
     return streams.stream_deliveries(
@@ -793,15 +843,20 @@ def stream_deliveries(spark: SparkSession, root: str) -> DataFrame:
 
 def stream_daily_counts(spark: SparkSession, root: str) -> DataFrame:
     """Daily document counts maintained over a payload stream."""
-    from fiscalflow.session import scratch_path
     from fiscalflow.streaming import jobs as streams
 
     return streams.stream_daily_counts(spark, root, scratch_path(spark, "stream-daily"))
 
 
+def stream_month_close(spark: SparkSession, root: str) -> DataFrame:
+    """Documents at and after each month's close, over a payload stream."""
+    from fiscalflow.streaming import jobs as streams
+
+    return streams.stream_month_close(spark, root, scratch_path(spark, "stream-close"))
+
+
 def stream_pendencies(spark: SparkSession, root: str) -> DataFrame:
     """Manifest retry records carried in streaming state."""
-    from fiscalflow.session import scratch_path
     from fiscalflow.streaming import jobs as streams
 
     return streams.stream_pendencies(spark, root, scratch_path(spark, "stream-pendencies"))
