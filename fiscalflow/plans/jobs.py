@@ -475,19 +475,18 @@ def ledger_integrity(spark: SparkSession, root: str) -> DataFrame:
 
 
 def audit_extras(spark: SparkSession, root: str) -> DataFrame:
-    """Each extra archive key explained from the company's payloads."""
+    """Each key that the archive or the ingest has beyond the manifest, explained from the company's payloads."""
     from fiscalflow.operators.audit import audit_extras as explain
 
-    t = triaged(spark, root, reuse=True)
-    manifest = Tables(spark, root).manifest_rows
-    classified = reconcile.classify_keys(manifests.manifest_keys(manifest), documents.ingest_documents(t))
-    extras = reconcile.discrepancy_keys(
-        registry_scopes(spark, root), classified, manifests.manifest_scopes(manifest)
-    ).filter(F.col("class") == "extra")
-    rows = t.filter(F.col("doc_key").isNotNull()).select(
-        "company_id", "doc_key", "batch_id", "seq", "dh_emi", "d_emi"
-    )
-    return explain(extras, rows)
+    tables = Tables(spark, root)
+    folders = reg.kept_rows(tables.registry).select("company_id", "folder").distinct()
+    filed = scan_archive(spark, root).filter(F.col("area") == "primary").join(folders, "folder")
+    held = ingest_documents(spark, root).select(*reconcile.KEY).unionByName(filed.select(*reconcile.KEY))
+    rows = tables.manifest_rows
+    classified = reconcile.classify_keys(manifests.manifest_keys(rows), held)
+    gaps = reconcile.discrepancy_keys(registry_scopes(spark, root), classified, manifests.manifest_scopes(rows))
+    # Read twice: to find the payloads that matter, and to label every key.
+    return explain(materialize(gaps.filter(F.col("class") == "extra")), tables.payloads)
 
 
 # ---- logs and journals ----------------------------------------------------

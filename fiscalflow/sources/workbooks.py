@@ -83,6 +83,14 @@ def _plain(value: str, is_number: bool) -> str:
         return value
 
 
+def _days(value: str) -> float | None:
+    """A date's number of days; null for a cell that holds no number, such as ``#N/A``."""
+    try:
+        return float(value)
+    except ValueError:
+        return None
+
+
 def _read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     columns = [*IDENTITY, "reason", "row_no", "key_text", "issued_text", "issued_days", *PARTY_IDS]
     for batch in batches:
@@ -110,7 +118,7 @@ def _read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                 issued, is_number = cells.get(names[ISSUED], (None, False))
                 out.append([
                     *identity, None, n - 1, cells.get(names[KEY], (None,))[0],
-                    None if is_number else issued, float(issued) if is_number else None,
+                    None if is_number else issued, _days(issued) if is_number else None,
                     *(_plain(*cells[p]) if p in cells else None for p in parties),
                 ])
             if not found:
