@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fiscalflow.llm.components import connected_components
-from fiscalflow.llm.vectors import matrix, sample_matrix, usable, usual_length
+from fiscalflow.llm.vectors import matrix, padded, sample_matrix, usable, vector_lengths
 from fiscalflow.session import ship_by_value, store
 
 SAMPLE = 20_000  # vectors that the rotations are learned from
@@ -115,16 +115,18 @@ def near_duplicate_embeddings(
     ``n_links`` counts the other vectors linked directly, ``component_id`` is
     the smallest id that links lead to, and ``kept`` marks the rows that bear
     it. Ids are integers. Rows with a null group or id link with nothing, nor
-    do vectors without a direction or of another length than most. Rows
-    with the same id are one vector with the links of all. Other columns
-    aren't read.
+    do vectors without a direction. Vectors of different lengths aren't
+    compared. Rows with the same id are one vector with the links of all.
+    Other columns aren't read.
     """
     ship_by_value(__name__)
     ship_by_value("fiscalflow.llm.vectors")
     every = rows.select(F.col(id_col).cast("long").alias("id"), F.col(group_col).alias("team"), F.col(vector_col).alias("vector"))
     good = every.filter(F.col("id").isNotNull() & F.col("team").isNotNull() & usable(F.col("vector")))
-    length = usual_length(good, "vector")
-    good = good.filter(F.size("vector") == length).withColumn("same", F.xxhash64("team", "vector"))
+    lengths = vector_lengths(good, "vector")
+    if len(lengths) > 1:  # the length is then part of the group
+        good = good.select("id", F.struct("team", F.size("vector").alias("length")).alias("team"), padded(F.col("vector").cast("array<double>"), lengths[-1]).alias("vector"))
+    good = good.withColumn("same", F.xxhash64("team", "vector"))
     classes = store(
         good.groupBy("same").agg(F.min("id").alias("head"), F.count_distinct("id").alias("weight")), "equal-vectors"
     )
@@ -133,7 +135,7 @@ def near_duplicate_embeddings(
         "distinct-vectors",
     )
     blank = every.select("id")
-    if not length:
+    if not lengths:
         return blank.select(
             F.col("id").alias(id_col), F.lit(0).cast("long").alias("n_links"), F.col("id").alias("component_id"), F.lit(True).alias("kept")
         )

@@ -46,9 +46,9 @@ def _parsed_lines(
 ) -> DataFrame:
     """``doc``, ``line_no``, ``leaf``, ``form`` and ``tokens`` (hashes at up to PLACES places) of each line.
 
-    Lines of one form are alike at all compared places. A line too short
-    or with too many numbers for a template has no leaf and no tokens; its form
-    is its exact text.
+    Lines of one form are alike at all places. A line too short or with too
+    many numbers for a template has no leaf and no tokens. Its form is its exact
+    text, and so is that of a line of which only some places are compared.
     """
     lines = docs.select(_document(id_col, text_col).alias("doc"), F.posexplode(F.split(text_col, "\n")).alias("line_no", "line"))
     lines = lines.select("doc", "line_no", _tokens(F.col("line")).alias("t")).select("*", F.size("t").alias("n"))
@@ -65,7 +65,7 @@ def _parsed_lines(
     worded = (F.col("n") >= min_tokens) & (F.size(F.filter("tokens", lambda t: t != 0)) >= similarity * F.size("tokens"))
     return lines.select(
         "doc", "line_no", F.when(worded, F.col("leaf")).alias("leaf"),
-        F.when(worded, F.xxhash64("leaf", "tokens")).otherwise(F.xxhash64("t")).alias("form"),
+        F.when(worded & (F.col("n") <= PLACES), F.xxhash64("leaf", "tokens")).otherwise(F.xxhash64("t")).alias("form"),
         F.when(worded, F.col("tokens")).alias("tokens"),
     )
 
@@ -132,6 +132,11 @@ def recurring_lines(
     gone = named.join(templates.select("template", "group").join(keepers, "group"), "template").select(
         "form", F.col("keeper.doc").alias("keeper"), "words"
     )
+    # Long lines of one form are equal, whatever line their template keeps.
+    equal = cored.filter(F.col("long") & (F.col("docs") >= min_docs)).select(
+        "form", F.col("first.doc").alias("keeper"), F.lit(None).cast("array<int>").alias("words")
+    )
+    gone = gone.union(equal)
     return lines.join(gone, "form").filter(~F.col("doc").eqNullSafe(F.col("keeper"))).select("doc", "line_no", "words")
 
 
@@ -157,7 +162,7 @@ def drop_recurring_lines(
     ``carry`` follow unchanged; others aren't read.
     """
     gone = recurring_lines(docs, id_col, text_col, min_docs, depth, similarity, min_tokens)
-    per_doc = gone.groupBy("doc").agg(F.collect_list(F.struct("line_no", "words")).alias("_gone"))  # no more than the document has lines
+    per_doc = gone.groupBy("doc").agg(F.collect_list(F.struct("line_no", "words")).alias("_gone"))  # at most two for each of its lines
     per_doc = per_doc.select(F.xxhash64("doc").alias("_doc"), "_gone")
     rows = docs.select(F.col(id_col), F.col(text_col).alias("text"), F.xxhash64(_document(id_col, text_col)).alias("_row"), F.struct(F.lit(0), *carry).alias("_carried"))
     lines = F.split("text", "\n")
@@ -168,7 +173,7 @@ def drop_recurring_lines(
 
     # Neither side has a bound that would allow a broadcast.
     rows = rows.hint("merge").join(per_doc, F.col("_row") == F.col("_doc"), "left").select(
-        id_col, "text", "_carried", F.transform(F.filter("_gone", alike), lambda g: g.line_no).alias("_gone")
+        id_col, "text", "_carried", F.array_distinct(F.transform(F.filter("_gone", alike), lambda g: g.line_no)).alias("_gone")
     )
     kept = F.array_join(F.filter(lines, lambda _, i: ~F.array_contains("_gone", i)), "\n")
     return rows.select(

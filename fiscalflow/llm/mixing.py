@@ -92,8 +92,8 @@ def _hash(id_col: str, text_col: str, seed: int) -> Column:
     return F.shiftrightunsigned(F.xxhash64(F.lit(seed), F.col(id_col), F.col(text_col)), 64 - _BITS * _LEVELS)
 
 
-def _times(hash_: Column) -> Column:
-    return (F.col("repeats") + F.when(hash_ < F.col("prefix"), 1).otherwise(0)).cast("int")
+def _times(hash_: Column, max_repeats: int) -> Column:
+    return F.least(F.col("repeats") + F.when(hash_ < F.col("prefix"), 1).otherwise(0), F.lit(max_repeats)).cast("int")
 
 
 def _fitted(docs, weights, max_repeats, id_col, source_col, text_col, seed) -> tuple[DataFrame, DataFrame]:
@@ -121,16 +121,16 @@ def mix_sources(
     """How often the mix takes each document.
 
     Returns one row per input row: ``id_col``, ``size`` (words), ``source_size``,
-    ``target`` (words the mix wants of its source), ``times`` (0 to
-    ``max_repeats``) and ``taken`` (``times * size``). The same rows and seed
+    ``target`` (words the mix wants of its source), ``taken`` (``times *
+    size``) and ``times`` (0 to ``max_repeats``). The same rows and seed
     always give the same mix. A null source is a source of its own; null and
     empty texts have size 0; rows equal in id and text are taken alike. An
     empty input gives an empty result. Other columns aren't read.
     """
     rows, limits = _fitted(docs, weights, max_repeats, id_col, source_col, text_col, seed)
-    times = _times(F.col("hash"))
+    times = _times(F.col("hash"), max_repeats)
     return rows.join(limits, F.col("source").eqNullSafe(F.col("s"))).select(
-        F.col("id").alias(id_col), "size", "source_size", "target", times.alias("times"), (times * F.col("size")).alias("taken")
+        F.col("id").alias(id_col), "size", "source_size", "target", (times * F.col("size")).alias("taken"), times.alias("times")
     )
 
 
@@ -148,7 +148,7 @@ def mixed_documents(
     rows = docs.select(
         F.struct("*").alias("_row"), F.col(source_col).alias("_source"), _hash(id_col, text_col, seed).alias("_hash")
     )
-    times = _times(F.col("_hash"))
+    times = _times(F.col("_hash"), max_repeats)
     return (
         rows.join(limits, F.col("_source").eqNullSafe(F.col("s")))
         .filter(times > 0)

@@ -14,13 +14,14 @@ of rows. Vectors that lie in groups need little of it. Those spread evenly in
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fiscalflow.llm.vectors import matrix, usable, usual_length
+from fiscalflow.llm.vectors import matrix, usable, vector_lengths
 from fiscalflow.session import ship_by_value, store
 
 CURVES, SHARE = 6, 0.3
@@ -137,8 +138,8 @@ def nearest_vectors(
     Nearness is cosine in double precision; ties go to the smaller id. A row
     is no candidate for itself. Ids are unique integers: rows with the same
     id are one candidate with its best score. Rows with a null id take no
-    part, nor do vectors without a direction or of another length than most.
-    Other columns aren't read. A range of a curve has about ``range_rows``
+    part, nor do vectors without a direction. Vectors are searched among those
+    of their own length. Other columns aren't read. A range of a curve has about ``range_rows``
     distinct vectors; with few ranges a query looks at all of them.
     """
     ship_by_value(__name__)
@@ -146,8 +147,14 @@ def nearest_vectors(
     good = rows.select(
         F.col(id_col).cast("long").alias("id"), F.coalesce(is_query, F.lit(False)).alias("asks"), F.col(vector_col).cast("array<double>").alias("vector")
     ).filter(F.col("id").isNotNull() & usable(F.col("vector")))
-    length = usual_length(good, "vector")
-    good = good.filter(F.size("vector") == length)
+    found = [
+        _nearest_of_length(good.filter(F.size("vector") == length), length, k, curves, share, range_rows)
+        for length in vector_lengths(good, "vector") or [1]
+    ]
+    return reduce(DataFrame.union, found)
+
+
+def _nearest_of_length(good: DataFrame, length: int, k: int, curves: int, share: float, range_rows: int) -> DataFrame:
     good = good.withColumn("copy", F.xxhash64("vector"))
     most = k + 1  # a query may be among its own nearest
     columns = "copy long, asks boolean, vector array<double>, ids array<long>"

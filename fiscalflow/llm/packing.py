@@ -12,6 +12,7 @@ its place in the plan by its number.
 from __future__ import annotations
 
 import json
+import re
 from array import array
 from collections import defaultdict
 from collections.abc import Iterator
@@ -28,6 +29,9 @@ from fiscalflow.session import ship_by_value, store
 #: How byte-level vocabularies of this family split text before merging.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+#: A run of white space this long is left to a tokenizer that doesn't recurse on it.
+LONG_SPACE = re.compile(r"\s{10000}")
+
 
 def read_vocabulary(path: str) -> tuple[dict[bytes, int], dict[str, int]]:
     """Byte sequences with their ids, and special tokens, of a byte-level BPE file in JSON."""
@@ -94,19 +98,27 @@ def tokenized_pieces(
 ) -> DataFrame:
     """One row per piece: ``id``, ``piece``, ``start``, ``length``, ``ids_crc32`` and maybe ``ids``."""
     ship_by_value(__name__)
-    shared = docs.sparkSession.sparkContext.broadcast(read_vocabulary(vocabulary_path))
+    with open(vocabulary_path, encoding="utf-8") as f:
+        shared = docs.sparkSession.sparkContext.broadcast((*read_vocabulary(vocabulary_path), f.read()))
 
     def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         import tiktoken
 
-        ranks, special = shared.value
+        ranks, special, spec = shared.value
         encoding = tiktoken.Encoding("corpus", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=special)
+
+        def ids_of(text: str) -> list[int]:
+            if LONG_SPACE.search(text):
+                from tokenizers import Tokenizer
+
+                return Tokenizer.from_str(spec).encode(text, add_special_tokens=False).ids
+            known = any(s in text for s in special)
+            return encoding.encode(text, allowed_special="all") if known else encoding.encode_ordinary(text)
+
         for batch in batches:
             out = []
             for key, text in zip(batch["id"], batch["text"]):
-                text = text or ""
-                known = any(s in text for s in special)
-                ids = array("I", encoding.encode(text, allowed_special="all") if known else encoding.encode_ordinary(text))
+                ids = array("I", ids_of(text or ""))
                 ids.append(end_id)
                 start, stop, piece = 0, len(ids) % capacity or capacity, 0
                 while start < len(ids):

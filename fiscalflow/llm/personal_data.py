@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 _MARK, _OTHER = "\ue000", "\ue001"  # neither is in any pattern's characters
 _BEFORE = 40  # characters before a span that are searched for context words
 MIN_SCORE = 0.7
+_BLOCK = 128  # parts of a text that are gone through at once; an even number
 
 
 @dataclass(frozen=True)
@@ -97,40 +98,49 @@ def _confirmed(kind: str, found: Column) -> Column:
     return F.lit(True)
 
 
-def _located(text: Column, pattern: str) -> Column:
-    """Matches as structs of start, end (exclusive, in code points) and text."""
-    parts = F.split(F.regexp_replace(text, pattern, f"{_MARK}$0{_MARK}"), _MARK)
-    found = "array<struct<start:int,end:int,found:string>>"
-    return F.aggregate(
-        parts,
-        F.struct(F.lit(0).alias("at"), F.lit(False).alias("inside"), F.array().cast(found).alias("found")),
-        lambda a, p: F.struct(
-            (a.at + F.length(p)).alias("at"),
-            (~a.inside).alias("inside"),
-            F.when(
-                a.inside,
-                F.concat(a.found, F.array(F.struct(a.at.alias("start"), (a.at + F.length(p)).alias("end"), p.alias("found")))),
-            ).otherwise(a.found).alias("found"),
-        ),
-    ).found
-
-
 def _spans(text: Column, no: int, kind: Kind) -> Column:
-    confirmed = F.filter(_located(text, kind.pattern), lambda m: _confirmed(kind.name, m.found))
+    """Confirmed spans of one kind, from the text's parts: between matches and within, in turn.
 
-    def scored(m: Column) -> Column:
-        first = F.greatest(m.start - _BEFORE, F.lit(0))
-        near = F.lower(F.substring(text, first + 1, m.start - first)).rlike(kind.context)
+    The parts are gone through in blocks, each with its place in the text and
+    the characters before it, because a step copies all that was gathered so far.
+    """
+    parts = F.split(F.regexp_replace(text, kind.pattern, f"{_MARK}$0{_MARK}"), _MARK)
+
+    def step(a: Column, part: Column) -> Column:
+        near = F.lower(a.before).rlike(kind.context)
+        score = F.least(F.lit(kind.score) + F.when(near, 0.3).otherwise(0.0), F.lit(1.0))
+        wanted = a.inside & _confirmed(kind.name, part)
+        if not kind.basic:
+            wanted = wanted & (score >= MIN_SCORE)
+        end = a["at"] + F.length(part)
+        span = F.struct(a["at"].alias("start"), F.lit(no).alias("kind_no"), end.alias("end"), F.lit(kind.name).alias("kind"), score.alias("score"))
         return F.struct(
-            m.start.alias("start"), F.lit(no).alias("kind_no"), m.end.alias("end"), F.lit(kind.name).alias("kind"),
-            F.least(F.lit(kind.score) + F.when(near, 0.3).otherwise(0.0), F.lit(1.0)).alias("score"),
+            end.alias("at"), (~a.inside).alias("inside"),
+            F.right(F.concat(a.before, F.right(part, F.lit(_BEFORE))), F.lit(_BEFORE)).alias("before"),
+            F.when(wanted, F.concat(a.spans, F.array(span).cast(_SPAN))).otherwise(a.spans).alias("spans"),
         )
 
-    spans = F.transform(confirmed, scored)
-    if not kind.basic:
-        spans = F.filter(spans, lambda s: s.score >= MIN_SCORE)
+    def within(parts: Column) -> Column:
+        blocks = F.sequence(F.lit(0), F.floor((F.size(parts) - 1) / _BLOCK).cast("int"))
+        sizes = F.transform(blocks, lambda b: F.aggregate(F.slice(parts, b * _BLOCK + 1, _BLOCK), F.lit(0), lambda a, p: a + F.length(p)))
+        starts = F.aggregate(sizes, F.array(F.lit(0)), lambda a, n: F.concat(a, F.array(F.element_at(a, -1) + n)))
+
+        def spans(block: Column, at: Column) -> Column:
+            # Every other part is a match of a character or more.
+            before = F.slice(parts, F.greatest(block * _BLOCK - 2 * _BEFORE, F.lit(0)) + 1, F.least(block * _BLOCK, F.lit(2 * _BEFORE)))
+            first = F.struct(
+                at.alias("at"), F.lit(False).alias("inside"), F.right(F.array_join(before, ""), F.lit(_BEFORE)).alias("before"),
+                F.array().cast(_SPAN).alias("spans"),
+            )
+            return F.aggregate(F.slice(parts, block * _BLOCK + 1, _BLOCK), first, step, lambda a: a.spans)
+
+        placed = F.zip_with(blocks, F.slice(starts, F.lit(1), F.size(blocks)), lambda b, at: F.struct(b.alias("b"), at.alias("at")))
+        return F.flatten(F.transform(placed, lambda x: spans(x.b, x["at"])))
+
+    # As the only element of an array, the parts are worked out once.
+    found = F.get(F.transform(F.array(parts), within), F.lit(0))
     present = text.contains(kind.needs) if kind.needs == "@" else text.rlike(kind.needs)
-    return F.when(present, spans.cast(_SPAN)).otherwise(F.array().cast(_SPAN))
+    return F.when(present, found).otherwise(F.array().cast(_SPAN))
 
 
 def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

@@ -13,14 +13,14 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fiscalflow.session import ship_by_value
 
 PASSAGE = 1024  # bytes
-#: Bounds of the training sample: labelled documents, and passages taken of each of them.
-TRAINING_DOCS, TRAINING_PASSAGES = 4000, 64
+#: Bounds of the training sample: labelled documents, and all their passages together. Documents are taken whole.
+TRAINING_DOCS, TRAINING_PASSAGES = 4000, 60_000
 KINDS = 10
 
 
@@ -109,12 +109,11 @@ class AttentionModel:
 def _profiled(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
         rows = [passage_profiles(t) for t in batch["text"]]
-        rows = [r[np.linspace(0, len(r) - 1, min(len(r), TRAINING_PASSAGES)).astype(int)] for r in rows]
         yield pd.DataFrame({"label": batch["label"], "profile": [r.tobytes() for r in rows]})
 
 
 def train_quality(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "quality") -> AttentionModel | float:
-    """Learns from at most TRAINING_DOCS labelled documents, picked by a hash of their id.
+    """Learns from whole labelled documents, picked by a hash of their id, up to the bounds above.
 
     Labels are 0 or 1; others, and those without an id, are passed over. With
     one class only there is nothing to tell apart: the result is then that
@@ -128,7 +127,10 @@ def train_quality(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", te
         .orderBy(F.xxhash64("id"), "id").limit(TRAINING_DOCS)
     )
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    rows = texts.join(F.broadcast(picked), "id").select("text", "label")  # TRAINING_DOCS rows at most
+    # TRAINING_DOCS ids at most, here and in the running sum of their passages.
+    sizes = texts.join(F.broadcast(picked), "id").groupBy("id", "label").agg(F.sum(1 + F.floor(F.octet_length(F.coalesce("text", F.lit(""))) / PASSAGE)).alias("n"))
+    fitting = sizes.withColumn("upto", F.sum("n").over(Window.orderBy(F.xxhash64("id"), "id"))).filter(F.col("upto") <= TRAINING_PASSAGES)
+    rows = texts.join(F.broadcast(fitting), "id").select("text", "label")
     sample = rows.mapInPandas(_profiled, "label double, profile binary").collect()
     sample.sort(key=lambda r: (r["label"], r["profile"]))  # the same model from whatever order of rows
     known = {r["label"] for r in sample}

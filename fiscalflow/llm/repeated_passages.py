@@ -71,6 +71,8 @@ class Text:
     def phrases(self) -> tuple[np.ndarray, ...]:
         """First and last string start, trigger place and trigger hash of each phrase."""
         n = len(self.data)
+        if n >> _BITS:
+            raise ValueError(f"a text of {n} bytes is too long; the limit is {1 << _BITS}")
         if n < LENGTH:
             return (np.empty(0, np.int64),) * 3 + (np.empty(0, np.uint64),)
         grams = self.hashes(slice(0, n - TRIGGER + 1), slice(TRIGGER, n + 1))

@@ -14,10 +14,14 @@ def usable(vector: Column) -> Column:
     return F.coalesce(~bad & F.exists(vector, lambda x: x != 0), F.lit(False))
 
 
-def usual_length(rows: DataFrame, vector_col: str) -> int:
-    """The number of components that most vectors have; 0 without any."""
-    first = rows.groupBy(F.size(vector_col).alias("n")).count().orderBy(F.desc("count"), "n").first()
-    return first["n"] if first else 0
+def vector_lengths(rows: DataFrame, vector_col: str) -> list[int]:
+    """The numbers of components that vectors have: usually one for a whole table."""
+    return sorted(r[0] for r in rows.select(F.size(vector_col)).distinct().collect())
+
+
+def padded(vector: Column, length: int) -> Column:
+    """A vector with zeros up to ``length``, which change no cosine between vectors of equal length."""
+    return F.concat(vector, F.array_repeat(F.lit(0.0), length - F.size(vector)))
 
 
 def matrix(vectors: pd.Series) -> np.ndarray:
