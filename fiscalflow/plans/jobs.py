@@ -199,6 +199,16 @@ def select_cancellations(spark: SparkSession, root: str) -> DataFrame:
     return canc.select_cancellations(canc.cancellation_events(t), documents.ingest_documents(t))
 
 
+def numbering_gaps(spark: SparkSession, root: str) -> DataFrame:
+    """Numbers missing from each company's own series: documents nobody fetched, or numbers never used."""
+    from fiscalflow.operators import numbering
+
+    tables, t = Tables(spark, root), triaged(spark, root, reuse=True)
+    listed = manifests.clean_manifest(tables.manifest_rows).filter("key_valid").select(F.col("doc_key_clean").alias("doc_key"))
+    keys = documents.ingest_documents(t).select("doc_key").unionByName(documents.extract_events(t).select("doc_key")).unionByName(listed)
+    return numbering.numbering_gaps(numbering.known_numbers(keys, reg.companies(tables.registry)))
+
+
 def company_folders(spark: SparkSession, root: str) -> DataFrame:
     """Archive folder of each valid company (first registry row)."""
     return reg.companies(Tables(spark, root).registry).select("company_id", "folder")
