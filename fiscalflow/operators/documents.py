@@ -66,6 +66,13 @@ def _first_match(rules: list[tuple[str, str]], company: Column) -> Column:
     return expr
 
 
+def company_direction(doc_type: Column, company: Column) -> Column:
+    """Direction of a document, from its party columns, for any company."""
+    return F.when(doc_type == "NFe", _first_match(NFE_DIRECTION_RULES, company)).when(
+        doc_type == "CTe", _first_match(CTE_DIRECTION_RULES, company)
+    )
+
+
 # Raw party fields of each root: NFe reads emit and dest; CTe all five parties.
 _PARTY_SOURCES = {
     "issuer_id": ("emit", True),

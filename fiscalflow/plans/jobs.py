@@ -71,6 +71,32 @@ def load_manifests(spark: SparkSession, root: str) -> DataFrame:
     return load(Tables(spark, root).workbooks)
 
 
+def newest_workbook_rows(spark: SparkSession, root: str, stored: DataFrame | None = None) -> DataFrame:
+    """Rows of each scope's newest readable workbook, among those landed and those stored before."""
+    from fiscalflow.operators.refreshing import newest_workbooks
+
+    books = Tables(spark, root).workbooks.select("workbook_id", "received_at").distinct()
+    rows = load_manifests(spark, root).join(books, "workbook_id")
+    return newest_workbooks(materialize(rows if stored is None else rows.unionByName(stored)))
+
+
+def refresh_manifests(spark: SparkSession, root: str, stored: DataFrame | None = None, rows: DataFrame | None = None) -> DataFrame:
+    """Expected documents that downloaded workbooks add to the manifests or withdraw from them.
+
+    ``stored`` has the workbook rows that earlier runs made the manifests of
+    their scopes; ``rows`` those that replace them, by default the newest.
+    """
+    from fiscalflow.operators import refreshing
+
+    rows = materialize(newest_workbook_rows(spark, root, stored)) if rows is None else rows
+    old = manifests.manifest_keys(Tables(spark, root).manifest_rows)
+    if stored is not None:
+        current = refreshing.newest_workbooks(stored)
+        old = old.join(current.select(*manifests.SCOPE).distinct(), manifests.SCOPE, "left_anti").unionByName(refreshing.workbook_keys(current))
+    refreshed = rows.select(*manifests.SCOPE).distinct()
+    return refreshing.refresh_manifests(old, refreshing.workbook_keys(rows), refreshed, ingest_documents(spark, root))
+
+
 def discrepancy_keys(spark: SparkSession, root: str) -> DataFrame:
     """Every missing, ignored and extra key of validated scopes."""
     classified, has_manifest = _classified(spark, root)
@@ -329,6 +355,51 @@ def export_targets(spark: SparkSession, root: str) -> DataFrame:
     return out.select("path", "doc_key", "sources")
 
 
+def _holdings(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
+    """Accepted documents, and the keys that validated scopes miss."""
+    docs = materialize(accepted(spark, root))
+    rows = Tables(spark, root).manifest_rows
+    classified = reconcile.classify_keys(manifests.manifest_keys(rows), docs)
+    gaps = reconcile.discrepancy_keys(registry_scopes(spark, root), classified, manifests.manifest_scopes(rows))
+    return docs, gaps.filter(F.col("class") == "missing")
+
+
+def lost_deliveries(spark: SparkSession, root: str, journals: DataFrame | None = None) -> DataFrame:
+    """Ledger entries that no committed journal handed downstream; ``journals`` adds what earlier runs recorded."""
+    from fiscalflow.operators.handovers import lost_deliveries as lost
+
+    landed = Tables(spark, root).journals.select("status", "operations")
+    known = landed if journals is None else landed.unionByName(journals.select("status", "operations"))
+    return lost(merge_ledgers(spark, root), known, ingest_documents(spark, root))
+
+
+def tenant_copies(spark: SparkSession, root: str) -> DataFrame:
+    """Every missing key with the company that can lend its document, and that company's payload."""
+    from fiscalflow.operators.donors import fill_from_tenants as fill
+
+    docs, missing = _holdings(spark, root)
+    return fill(materialize(missing), docs, merge_ledgers(spark, root))
+
+
+def fill_from_tenants(spark: SparkSession, root: str) -> DataFrame:
+    """Documents that companies miss, filled with copies other companies have fetched."""
+    return tenant_copies(spark, root).drop(*documents.ARRIVAL_ORDER)
+
+
+def archive_findings(spark: SparkSession, root: str) -> DataFrame:
+    """Archive paths that aren't in order, with the payload that belongs there."""
+    from fiscalflow.operators import restoring
+
+    t, _, attached = _docs_and_cancellations(spark, root)
+    expected = restoring.expected_files(documents.accepted_documents(t), attached, company_folders(spark, root))
+    return restoring.restore_archive(materialize(expected), Tables(spark, root).archive_files)
+
+
+def restore_archive(spark: SparkSession, root: str) -> DataFrame:
+    """Lost, empty, surplus and unexplained files of the archive."""
+    return archive_findings(spark, root).drop("source")
+
+
 def ingest_stats(spark: SparkSession, root: str) -> DataFrame:
     """Per payload batch: saved, errors, skipped events, carry-backs and deliveries."""
     from fiscalflow.operators import delivery
@@ -720,6 +791,18 @@ def failure_streaks(spark: SparkSession, root: str) -> DataFrame:
     return streaks(Tables(spark, root).run_outcomes)
 
 
+def outage_impact(spark: SparkSession, root: str) -> DataFrame:
+    """What each stretch of failed visits to a company delayed, and what is still missing from it."""
+    from fiscalflow.operators import outages
+
+    docs, missing = _holdings(spark, root)
+    tables = Tables(spark, root)
+    listed = manifests.clean_manifest(tables.manifest_rows).filter("key_valid and in_period").withColumnRenamed("doc_key_clean", "doc_key")
+    issued = listed.groupBy(*reconcile.KEY).agg(F.min(F.struct("row_no", "issued_at")).alias("first"))
+    dated = missing.join(issued, reconcile.KEY).select("company_id", "first.issued_at")
+    return outages.outage_impact(outages.outages(tables.run_outcomes), docs, dated)
+
+
 def processing_calendar(spark: SparkSession, root: str) -> DataFrame:
     """Last processing status of each company per day and per month."""
     from fiscalflow.operators.health import processing_calendar as calendar
