@@ -16,8 +16,10 @@ import re
 from array import array
 from collections import defaultdict
 from collections.abc import Iterator
+from itertools import repeat
 from zlib import crc32
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -96,7 +98,7 @@ def plan_sequences(counts: dict[int, int], capacity: int) -> list[tuple[int, int
 def tokenized_pieces(
     docs: DataFrame, vocabulary_path: str, capacity: int, end_id: int, id_col: str, text_col: str, with_ids: bool
 ) -> DataFrame:
-    """One row per piece: ``id``, ``piece``, ``start``, ``length``, ``ids_crc32`` and maybe ``ids``."""
+    """One row per piece: ``id``, ``piece``, ``start``, ``length``, ``ids_crc32`` and maybe ``row_id`` and ``ids``."""
     ship_by_value(__name__)
     with open(vocabulary_path, encoding="utf-8") as f:
         shared = docs.sparkSession.sparkContext.broadcast((*read_vocabulary(vocabulary_path), f.read()))
@@ -117,13 +119,13 @@ def tokenized_pieces(
 
         for batch in batches:
             out = []
-            for key, text in zip(batch["id"], batch["text"]):
+            for key, text, row in zip(batch["id"], batch["text"], batch["row_id"] if with_ids else repeat(None)):
                 ids = array("I", ids_of(text or ""))
                 ids.append(end_id)
                 start, stop, piece = 0, len(ids) % capacity or capacity, 0
                 while start < len(ids):
                     part = ids[start:stop]
-                    out.append((key, piece, start, stop - start, crc32(part.tobytes()), *([list(part)] if with_ids else [])))
+                    out.append((key, piece, start, stop - start, crc32(part.tobytes()), *([row, np.array(part, np.int32)] if with_ids else [])))
                     start, stop, piece = stop, stop + capacity, piece + 1
             yield pd.DataFrame(out, columns=names).astype({"id": batch["id"].dtype})
 
@@ -132,10 +134,11 @@ def tokenized_pieces(
             T.StructField("id", docs.schema[id_col].dataType), T.StructField("piece", T.IntegerType()),
             T.StructField("start", T.LongType()), T.StructField("length", T.LongType()), T.StructField("ids_crc32", T.LongType()),
         ]
-        + [T.StructField("ids", T.ArrayType(T.IntegerType()))] * with_ids
+        + [T.StructField("row_id", T.LongType()), T.StructField("ids", T.ArrayType(T.IntegerType()))] * with_ids
     )
     names = schema.names
-    return docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).mapInPandas(encode, schema)
+    row_id = [F.monotonically_increasing_id().alias("row_id")] * with_ids
+    return docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), *row_id).mapInPandas(encode, schema)
 
 
 def pack_documents(
@@ -151,8 +154,9 @@ def pack_documents(
 
     Returns ``id_col``, ``piece`` (from 0), ``start`` (the document's tokens
     before it), ``length``, ``ids_crc32``, ``sequence_id`` and ``offset``
-    (its place there), and with ``with_ids`` the token ids. Each document
-    ends in ``end_id``. Documents longer than ``capacity`` are cut into full
+    (its place there). With ``with_ids`` follow ``row_id``, which tells
+    repeated documents apart, and the token ``ids``. Each document ends in
+    ``end_id``. Documents longer than ``capacity`` are cut into full
     pieces, only the first of which may be shorter. Null and empty texts are
     one piece with the end token alone. Repeated rows are packed as often as
     they occur; ids may be null. Other columns aren't read.
@@ -167,5 +171,5 @@ def pack_documents(
     # The plan's size depends on the capacity only, not on the number of documents.
     return numbered.join(F.broadcast(runs), here).select(
         F.col("id").alias(id_col), "piece", "start", "length", "ids_crc32",
-        (F.col("_sequence") + F.col("_no") - F.col("_first")).alias("sequence_id"), "offset", *(["ids"] if with_ids else []),
+        (F.col("_sequence") + F.col("_no") - F.col("_first")).alias("sequence_id"), "offset", *(["row_id", "ids"] if with_ids else []),
     )
