@@ -2,6 +2,11 @@
 
 ``run`` writes what each stage keeps to the shared folder and hands it to the
 next one. All stages but the last return the columns of ``documents``.
+
+Any column may hold nulls. Null and empty texts score like an empty passage;
+what the classifier keeps of them has no lines to cut and no near copies,
+counts as size 0 in the mix and packs as an end token alone. Of equal rows
+one is left after near-duplicate removal. Empty tables give empty results.
 """
 
 from __future__ import annotations
@@ -51,8 +56,8 @@ def mix_by_weight(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Places every document's tokens in sequences of 1024."""
-    return pack_documents(docs, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    """Places every document's tokens in sequences of 1024; each piece carries its ids, and its copy's ``row_id``."""
+    return pack_documents(docs, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), with_ids=True)
 
 
 STAGES = [
