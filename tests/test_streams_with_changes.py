@@ -95,6 +95,20 @@ def test_tables_may_be_folders(spark, folders, stream, batch):
     assert rows(got) == rows(want.select(*got.columns)) and want.count() > 0
 
 
+FOLLOWED = {
+    "stream_daily_counts": lambda spark, root, state: streams.stream_daily_counts(spark, root, state),
+}
+
+
+@pytest.mark.parametrize("name", FOLLOWED)
+def test_documents_are_compared_together_not_one_by_one(spark, folders, name):
+    """No stream keeps state by document, which would cost a call for each."""
+    state = state_dir()
+    assert FOLLOWED[name](spark, folders, state).count() > 0
+    checkpoints = [d for d in os.listdir(state) if d.startswith("ck-")]
+    assert checkpoints and not any(os.path.exists(f"{state}/{d}/state") for d in checkpoints)
+
+
 def test_streams_need_a_landed_table(spark):
     with pytest.raises(FileNotFoundError):
         streams.stream_daily_counts(spark, tempfile.mkdtemp(prefix="fiscalflow-landing-"), state_dir())
