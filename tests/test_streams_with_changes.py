@@ -98,6 +98,7 @@ def test_tables_may_be_folders(spark, folders, stream, batch):
 FOLLOWED = {
     "stream_daily_counts": lambda spark, root, state: streams.stream_daily_counts(spark, root, state),
     "stream_deliveries": lambda spark, root, state: streams.stream_deliveries(spark, root, state, jobs.merge_ledgers(spark, root)),
+    "stream_ingest": lambda spark, root, state: streams.stream_ingest(spark, root, state, jobs.registry_scopes(spark, root)),
 }
 
 
