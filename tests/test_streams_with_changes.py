@@ -100,6 +100,7 @@ FOLLOWED = {
     "stream_deliveries": lambda spark, root, state: streams.stream_deliveries(spark, root, state, jobs.merge_ledgers(spark, root)),
     "stream_ingest": lambda spark, root, state: streams.stream_ingest(spark, root, state, jobs.registry_scopes(spark, root)),
     "stream_month_close": lambda spark, root, state: streams.stream_month_close(spark, root, state),
+    "stream_cancellations": lambda spark, root, state: streams.stream_cancellations(spark, root, state),
 }
 
 
