@@ -117,7 +117,8 @@ def tokenized_pieces(
             known = any(s in text for s in special)
             return encoding.encode(text, allowed_special="all") if known else encoding.encode_ordinary(text)
 
-        for batch in batches:
+        # The ids of a whole batch would take several times its texts' memory.
+        for batch in (b.iloc[i : i + 500] for b in batches for i in range(0, len(b), 500)):
             out = []
             for key, text, row in zip(batch["id"], batch["text"], batch["row_id"] if with_ids else repeat(None)):
                 ids = array("I", ids_of(text or ""))
