@@ -18,6 +18,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fiscalflow.operators.documents import fence
 from fiscalflow.session import store
 
 _SPACE = r"[\x20\x09-\x0D]+"
@@ -34,7 +35,7 @@ def _token(tokens: Column, place: Column) -> Column:
 
 
 def _tokens(line: Column) -> Column:
-    return F.filter(F.split(line, _SPACE), lambda t: t != "")
+    return F.array_remove(F.split(line, _SPACE), "")
 
 
 def _document(id_col: str, text_col: str) -> Column:
@@ -51,7 +52,8 @@ def _parsed_lines(
     text, and so is that of a line of which only some places are compared.
     """
     lines = docs.select(_document(id_col, text_col).alias("doc"), F.posexplode(F.split(text_col, "\n")).alias("line_no", "line"))
-    lines = lines.select("doc", "line_no", _tokens(F.col("line")).alias("t")).select("*", F.size("t").alias("n"))
+    # Without the fence the filter below would split every line again.
+    lines = fence(lines.select("doc", "line_no", _tokens(F.col("line")).alias("t"))).select("*", F.size("t").alias("n"))
     lines = lines.filter((F.col("n") >= min_tokens) | F.exists("t", lambda t: t.rlike(r"\p{L}")))
     step = (F.col("n") - 1) / F.lit(PLACES - 1)
     places = F.when(F.col("n") <= PLACES, F.sequence(F.lit(0), F.col("n") - 1)).otherwise(

@@ -111,6 +111,13 @@ def test_long_lines_are_compared_whole(spark, words):
     assert {r.doc_id: r.text for r in out.collect()} == {i: t if i == 0 else t.split("\n")[0] for i, t in rows}
 
 
+def test_lines_are_split_into_tokens_once(spark):
+    df = spark.createDataFrame([(1, "one line of words")], "doc_id long, text string")
+    lines = line_dedup._parsed_lines(df, "doc_id", "text", depth=2, similarity=0.7, min_tokens=3)
+    plan = lines._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("split(line") == 1
+
+
 def test_rows_of_numbers_are_compared_by_their_text(spark):
     rows = [(i, f"{i} {i * 7} {i + 40}\n12 40 55\nroom {i} {i + 1}") for i in range(8)]
     out = line_dedup.drop_recurring_lines(spark.createDataFrame(rows, "doc_id long, text string"))
