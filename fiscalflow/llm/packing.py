@@ -167,10 +167,15 @@ def pack_documents(
     runs = docs.sparkSession.createDataFrame(
         plan_sequences(counts, capacity), "_length long, _first long, _count long, _sequence long, offset long"
     )
-    numbered = rank_within(pieces, ["length"], [F.col("id"), F.col("piece")], "_no").withColumn("_no", F.col("_no") - 1)
+    numbered = rank_within(pieces.drop("ids"), ["length"], [F.col("id"), F.col("piece")], "_no").withColumn("_no", F.col("_no") - 1)
     here = (F.col("length") == F.col("_length")) & (F.col("_no") >= F.col("_first")) & (F.col("_no") < F.col("_first") + F.col("_count"))
     # The plan's size depends on the capacity only, not on the number of documents.
-    return numbered.join(F.broadcast(runs), here).select(
+    placed = numbered.join(F.broadcast(runs), here).select(
         F.col("id").alias(id_col), "piece", "start", "length", "ids_crc32",
-        (F.col("_sequence") + F.col("_no") - F.col("_first")).alias("sequence_id"), "offset", *(["row_id", "ids"] if with_ids else []),
+        (F.col("_sequence") + F.col("_no") - F.col("_first")).alias("sequence_id"), "offset", *["row_id"] * with_ids,
     )
+    if not with_ids:
+        return placed
+    # Token ids are most of the data. They stay out of the numbering, which sorts and stores its rows, and move once.
+    ids = pieces.select(F.col("row_id").alias("_row"), F.col("piece").alias("_piece"), "ids").hint("merge")
+    return placed.join(ids, (F.col("row_id") == F.col("_row")) & (F.col("piece") == F.col("_piece"))).drop("_row", "_piece")

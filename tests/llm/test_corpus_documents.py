@@ -166,6 +166,15 @@ def test_packing_round_trip(docs, odd_docs, no_docs, texts):
     assert packing.pack_documents(no_docs, VOCABULARY).count() == 0
 
 
+def test_pieces_are_numbered_without_their_token_ids(docs, monkeypatch):
+    numbered, rank = [], packing.rank_within
+    monkeypatch.setattr(packing, "rank_within", lambda df, *rest: numbered.append(df.columns) or rank(df, *rest))
+    packed = packing.pack_documents(docs.union(docs), VOCABULARY, capacity=64, with_ids=True)
+    assert len(numbered) == 1 and "ids" not in numbered[0]
+    rows = packed.select("doc_id", "row_id", "piece", "length", F.size("ids").alias("n")).collect()
+    assert all(r.length == r.n for r in rows) and len({(r.row_id, r.piece) for r in rows}) == len(rows)
+
+
 def test_special_tokens_in_texts_are_tokens(spark):
     from tokenizers import Tokenizer
 
